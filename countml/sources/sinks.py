@@ -109,3 +109,37 @@ def touch(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(conf).create(p, True).close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Jobs that run NumPy code in tasks send model objects defined here; the
+    workers unpickle them by module name. When the package is not installed
+    on the executors, a zip of it is put in the shared work folder and added
+    with ``addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import countml
+    pkg = os.path.dirname(os.path.abspath(countml.__file__))
+    root = work_dir(spark)
+    target = f"{root}/countml-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("install countml on the executors (or pass it with --py-files)")
+    with zipfile.ZipFile(local, "w") as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)
