@@ -49,6 +49,25 @@ def normalize(cols: list[Column | str], eps: float = EPS, denominator: str = "fl
     raise ValueError(f"unknown denominator {denominator!r}; use 'floored' or 'raw'")
 
 
+def normalized_frame(df, keep: list[str], cols: list[str], eps: float = EPS, out: list[str] | None = None):
+    """``df`` with ``cols`` normalised (floored form), the row sum staged as its own column.
+
+    Staging keeps each output column a single division by a shared sum, so
+    chained normalisations (sharpening) stay small enough for code generation.
+    """
+    out = out or cols
+    floored = df.select(*keep, *[F.greatest(F.col(c), F.lit(eps)).alias(o) for c, o in zip(cols, out)])
+    summed = floored.select(*keep, *out, row_sum([F.col(o) for o in out]).alias("_total"))
+    return summed.select(*keep, *[clip(F.col(o) / F.col("_total"), eps, 1.0 - eps).alias(o) for o in out])
+
+
+def sharpened_frame(df, keep: list[str], cols: list[str], exponent: float, eps: float = EPS):
+    """``df`` with ``cols`` replaced by normalize(normalize(row) ** exponent), staged."""
+    once = normalized_frame(df, keep, cols, eps)
+    powered = once.select(*keep, *[F.pow(F.col(c), F.lit(float(exponent))).alias(c) for c in cols])
+    return normalized_frame(powered, keep, cols, eps)
+
+
 def sharpen(cols: list[Column | str], exponent: float, eps: float = EPS) -> list[Column]:
     """normalize(normalize(row) ** exponent): above 1 sharpens, below 1 flattens."""
     once = normalize(cols, eps)
@@ -80,7 +99,8 @@ def argmax_first(cols: list[Column | str]) -> Column:
 def safe_log(c: Column | str, limit: float = 500.0, eps: float = EPS) -> Column:
     """ln(max(x, eps)) clipped to [-limit, limit]; nulls stay null."""
     c = _col(c)
-    return clip(F.log(F.greatest(c, F.lit(eps))), -limit, limit)
+    # greatest() skips nulls, so keep a null score null explicitly
+    return F.when(c.isNotNull(), clip(F.log(F.greatest(c, F.lit(eps))), -limit, limit))
 
 
 def signed_log_error(y: Column | str, p: Column | str, eps: float = EPS) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countml.constants import EPS
-from countml.functions.probability import clip, indicator, normalize, pick, sharpen, signed_log_error
+from countml.functions.probability import clip, indicator, normalize, pick, signed_log_error
 
 
 def row_terms(p: list[Column], label_idx: Column, eps: float = EPS) -> dict[str, Column]:
@@ -108,11 +108,18 @@ def sharpen_sweep(df: DataFrame, prob_cols: list[str], exponents: list[float],
     per-row terms and one aggregate covers them all; the result is then
     unpivoted to one row per (model, exponent).
     """
-    terms = []
-    for i, e in enumerate(exponents):
-        p = sharpen(prob_cols, e, eps)
-        terms.append(F.log(clip(pick(p, F.col(label_idx)), eps, 1.0 - eps)).alias(f"_lp{i}"))
-    agg = (df.select("model", *terms).groupBy("model")
+    from countml.functions.probability import normalized_frame
+    keep = ["model", label_idx]
+    once = normalized_frame(df, keep, prob_cols, eps)
+    names = {e: [f"_e{i}_{j}" for j in range(len(prob_cols))] for i, e in enumerate(exponents)}
+    powered = once.select(*keep, *[F.pow(F.col(c), F.lit(float(e))).alias(n)
+                                   for e in exponents for c, n in zip(prob_cols, names[e])])
+    terms = powered
+    for e in exponents:
+        terms = normalized_frame(terms, [c for c in terms.columns if c not in names[e]], names[e], eps)
+    lps = [F.log(clip(pick(names[e], F.col(label_idx)), eps, 1.0 - eps)).alias(f"_lp{i}")
+           for i, e in enumerate(exponents)]
+    agg = (terms.select("model", *lps).groupBy("model")
            .agg(F.count("*").alias("n_rows"),
                 *[(-F.avg(f"_lp{i}")).alias(f"_l{i}") for i in range(len(exponents))]))
     pairs = F.array(*[F.struct(F.lit(float(e)).alias("exponent"), F.col(f"_l{i}").alias("log_loss"))

@@ -117,15 +117,15 @@ def write_scored_rows(spark: SparkSession, data_dir: str, model: str | None = No
     return write_table(scored, out_path or run_dir(spark, "scored_rows"))
 
 
-def align_by_id(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def align_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current training-row predictions with their true class attached by id.
 
-    Returns ``(aligned, without_truth)``; the second lists current rows whose
-    id has no truth.
+    Current rows whose id has no truth are written to ``without_truth``.
     """
+    from countml.sources.sinks import run_dir, write_table
     classes = template_classes(spark, data_dir)
     cur = current_rows(load(spark, data_dir, "train_predictions"), classes)
     t = truth(load(spark, data_dir, "train_counts"), classes)
-    aligned = cur.join(t, "id").select("model", "id", "label", *classes)
-    missing = cur.join(t, "id", "left_anti").select("model", "id")
-    return aligned, missing
+    out = out_dir or run_dir(spark, "align_by_id")
+    write_table(cur.join(t, "id", "left_anti").select("model", "id"), f"{out}/without_truth")
+    return cur.join(t, "id").select("model", "id", "label", *classes)

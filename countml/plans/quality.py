@@ -97,7 +97,7 @@ def quarantine_count_rows(spark: SparkSession, data_dir: str, out_dir: str | Non
                      F.when(F.col("_labels") >= 2, F.col("_rows")).otherwise(F.lit(0)).alias("n_rows")))
         q = (per_id.select("id", F.explode(reasons).alias("x"))
              .filter(F.col("x.n_rows") > 0)
-             .select(F.lit(source).alias("source"), "id", "x.reason", F.col("x.n_rows").cast("long")))
+             .select(F.lit(source).alias("source"), "id", "x.reason", F.col("x.n_rows").cast("long").alias("n_rows")))
         parts.append(q)
         bad_row = any_null(feats) | neg | unknown
         conflicting = per_id.filter(F.col("_labels") >= 2).select("id")
