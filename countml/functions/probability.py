@@ -111,7 +111,7 @@ def signed_log_error(y: Column | str, p: Column | str, eps: float = EPS) -> Colu
 
 def pick(cols: list[Column | str], index: Column) -> Column:
     """The value at a 0-based column index computed per row."""
-    return F.element_at(F.array(*[_col(c) for c in cols]), index + 1)
+    return F.element_at(F.array(*[_col(c) for c in cols]), (index + 1).cast("int"))
 
 
 def indicator(index: Column, k: int) -> list[Column]:

@@ -146,6 +146,8 @@ def _pair_sums(models: list[str], k: int, upper_only: bool):
         a, b = np.nonzero(n)
         keep = a < b if upper_only else a != b
         a, b = a[keep], b[keep]
+        if len(a) == 0:
+            return
         yield pd.DataFrame({"model_a": [models[i] for i in a], "model_b": [models[j] for j in b],
                             "s": s[a, b], "n": n[a, b]})
 
@@ -178,7 +180,8 @@ def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only:
     terms = ([y[j].alias(f"u{j}") for j in range(k)] + [F.lit(1.0).alias(f"u{k}")]
              + [(lp[j] - l1p[j]).alias(f"v{j}") for j in range(k)]
              + [P.row_sum(l1p).alias(f"v{k}")])
-    staged = p.select("model", "id", *terms).sortWithinPartitions("id")
+    # every row of one id must meet in one partition and batch
+    staged = p.select("model", "id", *terms).repartition("id").sortWithinPartitions("id")
     partial = staged.mapInPandas(_pair_sums(models, k, upper_only), _PAIR_SCHEMA)
     sums = partial.groupBy("model_a", "model_b").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     computed = sums.select("model_a", "model_b", F.col("n").alias("n_ids"),
