@@ -34,10 +34,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def long_form(df: DataFrame, columns: list[str], name: str = "column") -> DataFrame:
     """Unpivot ``columns`` into ``(name, value)`` rows, dropping nulls."""
-    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value"))
-                      for c in columns])
-    return (df.select(F.explode(pairs).alias("x")).select(f"x.{name}", "x.value")
-            .filter(F.col("value").isNotNull()))
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    return (df.select(F.expr(f"stack({len(columns)}, {pairs}) AS (`{name}`, value)"))
+            .filter("value IS NOT NULL"))
 
 
 def _running_counts(group_cols: list[str]):

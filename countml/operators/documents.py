@@ -49,8 +49,9 @@ def count_table(documents: DataFrame, size: int = 93) -> tuple[DataFrame, DataFr
     vocab = vocabulary(toks, size)
     vocab_rows = vocab.collect()  # ``size`` rows
     words = [r["token"] for r in vocab_rows]
-    position = F.array_position(F.array(*[F.lit(w) for w in words]), F.col("token")) - 1
-    hits = (toks.filter(F.col("token").isin(*words))
+    listed = ", ".join(f"'{w}'" for w in words)  # tokens are [a-z]+, safe to quote
+    position = F.expr(f"array_position(array({listed}), token) - 1")
+    hits = (toks.filter(F.expr(f"token IN ({listed})"))
             .select("id", position.cast("int").alias("pos"))
             .groupBy("id", "pos").agg(F.count("*").cast("int").alias("n")))
     per_doc = hits.groupBy("id").agg(

@@ -77,7 +77,7 @@ def blend(cur: DataFrame, classes: list[str], models: list[str] | None = None,
                                   *cells)
     complete = grouped.filter(F.col("_m") == m)
     if how == "product":
-        out = P.normalize([F.exp(F.col(c)) for c in classes], eps)
+        out = P.normalize([f"exp(`{c}`)" for c in classes], eps)
     elif how == "mean":
         out = [F.col(c) / F.lit(float(m)) for c in classes]
     else:
@@ -91,7 +91,7 @@ def blend(cur: DataFrame, classes: list[str], models: list[str] | None = None,
 def blend_loss(blended: DataFrame, truth: DataFrame, classes: list[str], eps: float = EPS) -> DataFrame:
     """One row: n_rows and the multiclass log loss of a blend on truth ids."""
     rows = blended.join(truth, "id")
-    p_true = P.clip(P.pick(classes, F.col("label_idx")), eps, 1.0 - eps)
+    p_true = P.clip(P.pick_sql(classes, "label_idx"), eps, 1.0 - eps)
     return rows.select(F.log(p_true).alias("_lp")).agg(
         F.count("*").alias("n_rows"), (-F.avg("_lp")).alias("log_loss"))
 
@@ -168,18 +168,17 @@ def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only:
     k = len(classes)
     models = model_names(cur)
     p = normalized(cur, classes, eps)
-    top = F.greatest(*[F.col(c) for c in classes])
     if truth == "hard":
-        y = [(F.col(c) == top).cast("double") for c in classes]
+        y = [f"CAST({m} AS DOUBLE)" for m in P.best_marks_sql(classes)]
     elif truth == "soft":
-        y = [F.col(c) for c in classes]
+        y = [f"`{c}`" for c in classes]
     else:
         raise ValueError(f"unknown truth {truth!r}; use 'hard' or 'soft'")
-    lp = [F.log(F.col(c)) for c in classes]
-    l1p = [F.log(F.lit(1.0) - F.col(c)) for c in classes]
-    terms = ([y[j].alias(f"u{j}") for j in range(k)] + [F.lit(1.0).alias(f"u{k}")]
-             + [(lp[j] - l1p[j]).alias(f"v{j}") for j in range(k)]
-             + [P.row_sum(l1p).alias(f"v{k}")])
+    lp = [f"ln(`{c}`)" for c in classes]
+    l1p = [f"ln(1D - `{c}`)" for c in classes]
+    terms = (P.exprs(y, [f"u{j}" for j in range(k)]) + [P.expr("1D", f"u{k}")]
+             + P.exprs([f"{lp[j]} - {l1p[j]}" for j in range(k)], [f"v{j}" for j in range(k)])
+             + [P.expr(P.sum_sql(l1p), f"v{k}")])
     # every row of one id must meet in one partition and batch
     staged = p.select("model", "id", *terms).repartition("id").sortWithinPartitions("id")
     partial = staged.mapInPandas(_pair_sums(models, k, upper_only), _PAIR_SCHEMA)

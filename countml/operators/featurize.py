@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countml.functions.probability import row_sum
+from countml.functions.probability import expr, num, sum_sql
 
 
-def _cols(names: list[str]) -> list[Column]:
-    return [F.col(c) for c in names]
+def _positive_counts(columns: list[str]) -> list[Column]:
+    """Per column, the number of rows with a value above zero."""
+    return [F.expr(f"count_if(`{c}` > 0) AS `{c}`") for c in columns]
 
 
 @dataclass
@@ -37,22 +38,18 @@ class Tfidf:
 
     @staticmethod
     def fit(rows: DataFrame, columns: list[str]) -> Tfidf:
-        agg = rows.agg(F.count("*").alias("_n"),
-                       *[F.sum((F.col(c) > 0).cast("long")).alias(c) for c in columns]).first()
+        agg = rows.agg(F.count("*").alias("_n"), *_positive_counts(columns)).first()
         return Tfidf(columns, int(agg["_n"]), [int(agg[c] or 0) for c in columns])
 
     @staticmethod
     def weights_table(rows: DataFrame, columns: list[str]) -> DataFrame:
         """``column, position, n_rows, df, idf`` computed without leaving the cluster."""
-        agg = rows.agg(F.count("*").alias("_n"),
-                       *[F.sum((F.col(c) > 0).cast("long")).alias(c) for c in columns])
-        per = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"),
-                                 F.coalesce(F.col(c), F.lit(0)).alias("df"))
-                        for i, c in enumerate(columns)])
-        return (agg.select("_n", F.explode(per).alias("x"))
-                .select("x.column", "x.position", F.col("_n").alias("n_rows"), "x.df",
-                        (F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("x.df"))) + F.lit(1.0))
-                        .alias("idf")))
+        agg = rows.agg(F.count("*").alias("_n"), *_positive_counts(columns))
+        per = ", ".join(f"named_struct('column', '{c}', 'position', {i}, 'df', coalesce(`{c}`, 0L))"
+                        for i, c in enumerate(columns))
+        return (agg.select("_n", F.expr(f"explode(array({per})) AS x"))
+                .selectExpr("x.column", "x.position", "_n AS n_rows", "x.df",
+                            "ln((1D + _n) / (1D + x.df)) + 1D AS idf"))
 
     def transform(self, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Unit-length TF-IDF weights; an all-zero row stays all zeros.
@@ -62,17 +59,16 @@ class Tfidf:
         the D-term sum.
         """
         keep = keep if keep is not None else [c for c in rows.columns if c not in self.columns]
-        weighted = rows.select(*keep, *[(F.col(c).cast("double") * F.lit(v)).alias(c)
+        weighted = rows.select(*keep, *[expr(f"CAST(`{c}` AS DOUBLE) * {num(v)}", c)
                                         for c, v in zip(self.columns, self.idf)])
         normed = weighted.select(*keep, *self.columns,
-                                 F.sqrt(row_sum([F.col(c) * F.col(c) for c in self.columns])).alias("_norm"))
-        return normed.select(*keep, *[F.when(F.col("_norm") > 0, F.col(c) / F.col("_norm"))
-                                      .otherwise(F.lit(0.0)).alias(c) for c in self.columns])
+                                 expr(f"sqrt({sum_sql([f'`{c}` * `{c}`' for c in self.columns])})", "_norm"))
+        return normed.select(*keep, *[expr(f"IF(`_norm` > 0D, `{c}` / `_norm`, 0D)", c) for c in self.columns])
 
 
 def anscombe(columns: list[str], scale: float = 2.0) -> list[Column]:
     """scale * sqrt(x + 3/8): scale 2 is sqrt(4x + 1.5), scale 1 is sqrt(x + 3/8)."""
-    return [F.lit(float(scale)) * F.sqrt(F.col(c).cast("double") + F.lit(0.375)) for c in columns]
+    return [F.expr(f"{num(scale)} * sqrt(CAST(`{c}` AS DOUBLE) + 0.375D)") for c in columns]
 
 
 @dataclass
@@ -87,19 +83,19 @@ class Standardizer:
     @staticmethod
     def stats(rows: DataFrame, columns: list[str]) -> DataFrame:
         """``column, n_rows, mean, std, constant`` as a table (one aggregate)."""
-        agg = rows.agg(F.count("*").alias("_n"),
-                       *[F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-                                  (F.min(c) == F.max(c)).alias("constant")).alias(c)
-                         for c in columns])
-        per = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s")) for c in columns])
-        return (agg.select("_n", F.explode(per).alias("x"))
-                .select("x.column", F.col("_n").alias("n_rows"), "x.s.mean", "x.s.std", "x.s.constant"))
+        agg = rows.agg(F.count("*").alias("_n"), *[F.expr(
+            f"named_struct('mean', avg(`{c}`), 'std', stddev_samp(`{c}`), "
+            f"'constant', min(`{c}`) = max(`{c}`)) AS `{c}`") for c in columns])
+        per = ", ".join(f"named_struct('column', '{c}', 's', `{c}`)" for c in columns)
+        return (agg.select("_n", F.expr(f"explode(array({per})) AS x"))
+                .selectExpr("x.column", "_n AS n_rows", "x.s.mean AS mean", "x.s.std AS std",
+                            "x.s.constant AS constant"))
 
     @staticmethod
     def fit(rows: DataFrame, columns: list[str]) -> Standardizer:
         agg = rows.agg(F.count("*").alias("_n"),
-                       *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
-                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(columns)]).first()
+                       *[F.expr(f"avg(`{c}`) AS m_{i}") for i, c in enumerate(columns)],
+                       *[F.expr(f"stddev_samp(`{c}`) AS s_{i}") for i, c in enumerate(columns)]).first()
         return Standardizer(columns, int(agg["_n"]),
                             [float(agg[f"m_{i}"] or 0.0) for i in range(len(columns))],
                             [agg[f"s_{i}"] for i in range(len(columns))])
@@ -108,9 +104,9 @@ class Standardizer:
         out = []
         for c, m, s in zip(self.columns, self.mean, self.std):
             if s is None or s == 0 or not math.isfinite(s):
-                out.append(F.lit(0.0))
+                out.append(F.expr("0D"))
             else:
-                out.append((F.col(c).cast("double") - F.lit(m)) / F.lit(s))
+                out.append(F.expr(f"(CAST(`{c}` AS DOUBLE) - {num(m)}) / {num(s)}"))
         return out
 
     def transform(self, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -164,12 +160,12 @@ class Pca:
             i = int(np.argmax(np.abs(pc[:, j])))
             if pc[i, j] < 0:
                 pc[:, j] = -pc[:, j]
-        mean_row = rows.agg(*[F.avg(c).alias(c) for c in columns]).first()
+        mean_row = rows.agg(*[F.expr(f"avg(`{c}`) AS `{c}`") for c in columns]).first()
         return Pca(columns, [float(mean_row[c]) for c in columns], pc)
 
     def expressions(self) -> list[Column]:
-        centred = [F.col(c) - F.lit(m) for c, m in zip(self.columns, self.mean)]
-        return [row_sum([x * F.lit(float(w)) for x, w in zip(centred, self.components[:, j])])
+        centred = [f"(`{c}` - {num(m)})" for c, m in zip(self.columns, self.mean)]
+        return [F.expr(sum_sql([f"{x} * {num(w)}" for x, w in zip(centred, self.components[:, j])]))
                 for j in range(self.components.shape[1])]
 
     def transform(self, rows: DataFrame, keep: list[str], prefix: str = "pc_") -> DataFrame:
@@ -177,4 +173,4 @@ class Pca:
 
 
 def as_array(columns: list[str]) -> Column:
-    return F.array(*[F.col(c).cast("double") for c in columns])
+    return F.expr(f"array({', '.join(f'CAST(`{c}` AS DOUBLE)' for c in columns)})")

@@ -12,26 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countml.constants import EPS
-from countml.functions.probability import clip, indicator, normalize, pick, signed_log_error
+from countml.functions.probability import (clip_sql, expr, exprs, indicator_sql, normalize_sql, pick_sql, q,
+                                          signed_log_error_sql, sum_sql)
 
 
-def row_terms(p: list[Column], label_idx: Column, eps: float = EPS) -> dict[str, Column]:
-    """Per-row contributions of every loss variant."""
+def row_terms(p: list[str], label_idx: str, eps: float = EPS) -> dict[str, str]:
+    """Per-row contributions of every loss variant, as SQL text over probability expressions."""
     k = len(p)
-    y = indicator(label_idx, k)
-    lp = [F.log(c) for c in p]
-    l1p = [F.log(F.lit(1.0) - c) for c in p]
-    true_lp = pick(lp, label_idx)
-    cell = sum((y[j] * lp[j] + (F.lit(1.0) - y[j]) * l1p[j] for j in range(k)), F.lit(0.0))
-    resid = sum(((y[j] - p[j]) * lp[j] for j in range(k)), F.lit(0.0))
-    dist = sum((F.abs(y[j] - p[j]) * F.abs(lp[j]) for j in range(k)), F.lit(0.0))
-    signed = sum((signed_log_error(y[j], p[j], eps) for j in range(k)), F.lit(0.0))
-    return {"true_lp": true_lp, "cell": cell, "resid": resid, "dist": dist, "signed": signed}
+    p = [q(x) for x in p]
+    y = indicator_sql(label_idx, k)
+    lp = [f"ln({x})" for x in p]
+    l1p = [f"ln(1D - {x})" for x in p]
+    return {
+        "true_lp": pick_sql(lp, label_idx),
+        "cell": sum_sql([f"{y[j]} * {lp[j]} + (1D - {y[j]}) * {l1p[j]}" for j in range(k)]),
+        "resid": sum_sql([f"({y[j]} - {p[j]}) * {lp[j]}" for j in range(k)]),
+        "dist": sum_sql([f"abs({y[j]} - {p[j]}) * abs({lp[j]})" for j in range(k)]),
+        "signed": sum_sql([signed_log_error_sql(y[j], p[j], eps) for j in range(k)]),
+    }
 
 
 LOSS_COLUMNS = ["cellwise", "multiclass", "class_mean", "residual", "distance", "signed_error_total"]
 
 
+def _probabilities(df: DataFrame, keep: list[str], prob_cols: list[str], normalized: bool,
+                   eps: float) -> DataFrame:
+    """Stage the clipped probability row as its own columns ``_p0 .. _p{K-1}``."""
+    p = [clip_sql(c, eps, 1.0 - eps) for c in prob_cols] if normalized else normalize_sql(prob_cols, eps)
+    return df.select(*keep, *exprs(p, [f"_p{j}" for j in range(len(prob_cols))]))
+
+
 def loss_report(df: DataFrame, prob_cols: list[str], group_cols: list[str],
                 label_idx: str = "label_idx", normalized: bool = False, eps: float = EPS) -> DataFrame:
     """All loss variants per group in one pass.
@@ -41,30 +51,28 @@ def loss_report(df: DataFrame, prob_cols: list[str], group_cols: list[str],
     distance and signed_error_total.
     """
     k = len(prob_cols)
-    p = [F.col(c) for c in prob_cols] if normalized else normalize(prob_cols, eps)
-    p = [clip(c, eps, 1.0 - eps) for c in p]
-    terms = row_terms(p, F.col(label_idx), eps)
-    staged = df.select(*group_cols, *[t.alias(f"_{n}") for n, t in terms.items()])
-    n = F.count("*")
-    return (staged.groupBy(*group_cols).agg(
-        n.alias("n_rows"),
-        (-F.sum("_cell") / (n * F.lit(k))).alias("cellwise"),
-        (-F.sum("_true_lp") / n).alias("multiclass"),
-        (-F.sum("_true_lp") / F.lit(k)).alias("class_mean"),
-        (-F.sum("_resid") / n).alias("residual"),
-        (-F.sum("_dist") / n).alias("distance"),
-        F.sum("_signed").alias("signed_error_total")))
+    staged = _probabilities(df, [*group_cols, label_idx], prob_cols, normalized, eps)
+    terms = row_terms([f"_p{j}" for j in range(k)], label_idx, eps)
+    per_row = staged.select(*group_cols, *exprs(list(terms.values()), [f"_{n}" for n in terms]))
+    return per_row.groupBy(*group_cols).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"-sum(_cell) / (count(*) * {k}) AS cellwise"),
+        F.expr("-sum(_true_lp) / count(*) AS multiclass"),
+        F.expr(f"-sum(_true_lp) / {k} AS class_mean"),
+        F.expr("-sum(_resid) / count(*) AS residual"),
+        F.expr("-sum(_dist) / count(*) AS distance"),
+        F.expr("sum(_signed) AS signed_error_total"))
 
 
 def multiclass_loss(df: DataFrame, prob_cols: list[str], group_cols: list[str],
                     label_idx: str = "label_idx", normalized: bool = False,
                     eps: float = EPS) -> DataFrame:
     """-(1/N) sum ln p_true per group: ``group..., n_rows, log_loss``."""
-    p = [F.col(c) for c in prob_cols] if normalized else normalize(prob_cols, eps)
-    p = [clip(c, eps, 1.0 - eps) for c in p]
-    return (df.select(*group_cols, F.log(pick(p, F.col(label_idx))).alias("_lp"))
+    k = len(prob_cols)
+    staged = _probabilities(df, [*group_cols, label_idx], prob_cols, normalized, eps)
+    return (staged.select(*group_cols, expr(f"ln({pick_sql([f'_p{j}' for j in range(k)], label_idx)})", "_lp"))
             .groupBy(*group_cols)
-            .agg(F.count("*").alias("n_rows"), (-F.avg("_lp")).alias("log_loss")))
+            .agg(F.expr("count(*) AS n_rows"), F.expr("-avg(_lp) AS log_loss")))
 
 
 def leaderboard(df: DataFrame, prob_cols: list[str], label_idx: str = "label_idx",
@@ -75,15 +83,16 @@ def leaderboard(df: DataFrame, prob_cols: list[str], label_idx: str = "label_idx
     probability. The rank is computed over one row per model, so the final
     window sees only as many rows as there are models.
     """
-    p = [clip(c, eps, 1.0 - eps) for c in normalize(prob_cols, eps)]
-    top = F.greatest(*p)
-    n_top = sum(((c == top).cast("int") for c in p), F.lit(0))
-    true_p = pick(p, F.col(label_idx))
-    scored = df.select("model", F.log(true_p).alias("_lp"),
-                       ((true_p == top) & (n_top == 1)).cast("double").alias("_hit"))
+    k = len(prob_cols)
+    staged = _probabilities(df, ["model", label_idx], prob_cols, False, eps)
+    p = [f"_p{j}" for j in range(k)]
+    top = f"greatest({', '.join(p)})"
+    n_top = sum_sql([f"CAST({x} = {top} AS INT)" for x in p])
+    true_p = pick_sql(p, label_idx)
+    scored = staged.select("model", expr(f"ln({true_p})", "_lp"),
+                           expr(f"CAST({true_p} = {top} AND {n_top} = 1 AS DOUBLE)", "_hit"))
     per_model = scored.groupBy("model").agg(
-        F.count("*").alias("n_rows"), (-F.avg("_lp")).alias("log_loss"),
-        F.avg("_hit").alias("accuracy"))
+        F.expr("count(*) AS n_rows"), F.expr("-avg(_lp) AS log_loss"), F.expr("avg(_hit) AS accuracy"))
     from pyspark.sql import Window
     w = Window.orderBy("log_loss")  # one row per model
     return per_model.withColumn("rank", F.rank().over(w).cast("int"))
@@ -112,12 +121,12 @@ def sharpen_sweep(df: DataFrame, prob_cols: list[str], exponents: list[float],
     keep = ["model", label_idx]
     once = normalized_frame(df, keep, prob_cols, eps)
     names = {e: [f"_e{i}_{j}" for j in range(len(prob_cols))] for i, e in enumerate(exponents)}
-    powered = once.select(*keep, *[F.pow(F.col(c), F.lit(float(e))).alias(n)
+    powered = once.select(*keep, *[expr(f"pow(`{c}`, {float(e)!r}D)", n)
                                    for e in exponents for c, n in zip(prob_cols, names[e])])
     terms = powered
     for e in exponents:
         terms = normalized_frame(terms, [c for c in terms.columns if c not in names[e]], names[e], eps)
-    lps = [F.log(clip(pick(names[e], F.col(label_idx)), eps, 1.0 - eps)).alias(f"_lp{i}")
+    lps = [expr(f"ln({clip_sql(pick_sql(names[e], label_idx), eps, 1.0 - eps)})", f"_lp{i}")
            for i, e in enumerate(exponents)]
     agg = (terms.select("model", *lps).groupBy("model")
            .agg(F.count("*").alias("n_rows"),

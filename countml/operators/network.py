@@ -306,7 +306,27 @@ def score_rows(df: DataFrame, net: Network, columns: list[str], keep: list[str],
             res[out] = list(y)
             yield res
 
-    return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in columns]).mapInPandas(run, schema)
+    casts = [F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns]
+    return df.select(*keep, *casts).mapInPandas(run, schema)
+
+
+def score_rows_many(df: DataFrame, nets: dict[str, Network], columns: list[str], key: str = "id") -> DataFrame:
+    """``network, id, outputs`` for every network and row, in one pass over the rows."""
+    spark = df.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(nets)
+    schema = T.StructType([T.StructField("network", T.StringType()), df.schema[key],
+                           T.StructField("outputs", T.ArrayType(T.DoubleType()))])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models = shared.value
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=np.float64)
+            for name, model in models.items():
+                yield pd.DataFrame({"network": name, key: pdf[key].to_numpy(), "outputs": list(score(model, x))})
+
+    casts = [F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns]
+    return df.select(key, *casts).mapInPandas(run, schema)
 
 
 def output_columns(df: DataFrame, out: str, names: list[str]) -> list:
@@ -351,7 +371,7 @@ def fit_network(rows: DataFrame, columns: list[str], n_classes: int, init: Netwo
         # keep each partition's rows small enough to hold as one NumPy block
         partitions = max(sc.defaultParallelism, math.ceil(rows.count() / 250_000))
     parts = partitions
-    data = (rows.select("id", "label_idx", *[F.col(c).cast("double").alias(c) for c in columns])
+    data = (rows.select("id", "label_idx", *[F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns])
             .withColumn("_val", u < F.lit(share))
             .repartition(parts, F.xxhash64("id", F.lit(seed + 1))))
     data = data.checkpoint(eager=True)  # cut lineage: rounds re-read the checkpoint

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countml.constants import EPS
-from countml.functions.probability import argmax_first, clip, normalize, signed_log_error
+from countml.functions.probability import (argmax_first, expr, indicator_sql, normalize_sql,
+                                          signed_log_error_sql)
 from countml.operators import losses
 from countml.operators.prep import current_rows, current_truth_rows, truth
 from countml.sources.tables import load, template_classes
@@ -64,9 +65,9 @@ def log_loss_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 def signed_log_error_rows(spark: SparkSession, data_dir: str, eps: float = EPS) -> DataFrame:
     """Per (model, id): sign(y - p) ln(1 + clip(|y - p|)) for every class."""
     rows, classes = _scored_rows(spark, data_dir)
-    p = [clip(c, eps, 1 - eps) for c in normalize(classes, eps)]
-    y = [(F.col("label_idx") == j).cast("double") for j in range(len(classes))]
-    return rows.select("model", "id", *[signed_log_error(y[j], p[j], eps).alias(c)
+    p = normalize_sql(classes, eps)  # already within [eps, 1 - eps]
+    y = indicator_sql("label_idx", len(classes))
+    return rows.select("model", "id", *[expr(signed_log_error_sql(y[j], p[j], eps), c)
                                         for j, c in enumerate(classes)])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countml.functions.probability import row_sum
+from countml.functions.probability import balanced, row_sum
 from countml.operators.prep import by_id, latest_key
 from countml.sources import tables
 from countml.sources.sinks import run_dir, write_table
@@ -31,7 +31,7 @@ def prediction_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     bad_value = F.lit(False)
     for c in classes:
         bad_value = bad_value | (F.col(c) < 0) | (F.col(c) > 1)
-    improper = (~null) & (bad_value | (F.abs(row_sum([F.col(c) for c in classes]) - 1.0) > 1e-6))
+    improper = (~null) & (bad_value | (F.abs(row_sum(classes) - 1.0) > 1e-6))
     full_row = F.struct("written_at", *classes)
     per_id = (by_id(preds)
               .groupBy("model", "id")
@@ -74,9 +74,7 @@ def quarantine_count_rows(spark: SparkSession, data_dir: str, out_dir: str | Non
     for source in ("train_counts", "test_counts"):
         df = load(spark, data_dir, source)
         feats = feature_columns(df)
-        neg = F.lit(False)
-        for c in feats:
-            neg = neg | (F.col(c) < 0)
+        neg = F.expr(balanced(lambda a, b: f"({a} OR {b})", [f"`{c}` < 0" for c in feats]))
         labelled = "target" in df.columns
         target = F.col("target") if labelled else F.lit(None).cast("string")
         unknown = target.isNotNull() & ~target.isin(*classes)

@@ -48,19 +48,18 @@ def template_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "submission_template").select("id").distinct()
 
 
+def any_null_sql(cols: list[str]) -> str:
+    from countml.functions.probability import balanced
+    return balanced(lambda a, b: f"({a} OR {b})", [f"`{c}` IS NULL" for c in cols])
+
+
 def any_null(cols: list[str]) -> Column:
     """True when any of the columns is null."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
+    return F.expr(any_null_sql(cols))
 
 
 def all_present(cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return F.expr(f"NOT ({any_null_sql(cols)})")
 
 
 def counts_schema(n_features: int, labelled: bool) -> T.StructType:
@@ -99,7 +98,7 @@ def read_counts(spark: SparkSession, data_dir: str, name: str = "train_counts",
 
 
 def feature_array(feats: list[str]) -> Column:
-    return F.array(*[F.col(c).cast("double") for c in feats])
+    return F.expr(f"array({', '.join(f'CAST(`{c}` AS DOUBLE)' for c in feats)})")
 
 
 def read_template(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
