@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from countml.constants import EPS
 from countml.functions import probability as P
+from countml.sources.sinks import ship_package
 
 
 def normalized(cur: DataFrame, classes: list[str], eps: float = EPS) -> DataFrame:
@@ -181,6 +182,7 @@ def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only:
              + [P.expr(P.sum_sql(l1p), f"v{k}")])
     # every row of one id must meet in one partition and batch
     staged = p.select("model", "id", *terms).repartition("id").sortWithinPartitions("id")
+    ship_package(cur.sparkSession)
     partial = staged.mapInPandas(_pair_sums(models, k, upper_only), _PAIR_SCHEMA)
     sums = partial.groupBy("model_a", "model_b").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     computed = sums.select("model_a", "model_b", F.col("n").alias("n_ids"),

@@ -183,12 +183,34 @@ def _flat_grads(net: Network, grads: list[tuple]) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _views(net: Network, flat: np.ndarray) -> Network:
+    """A network whose weights and biases are views into one flat vector (no copies)."""
+    layers, at = [], 0
+    for lay in net.layers:
+        n = lay.weights.size
+        w = flat[at:at + n].reshape(lay.weights.shape)
+        at += n
+        b = None
+        if lay.bias is not None:
+            b = flat[at:at + lay.bias.size]
+            at += lay.bias.size
+        layers.append(Layer(w, b, lay.activation, lay.slope))
+    return Network(layers)
+
+
 def local_steps(net: Network, x: np.ndarray, y: np.ndarray, cfg: TrainConfig, samples: int,
                 rng: np.random.Generator) -> Network:
-    """Run mini-batch steps over ``samples`` rows drawn in shuffled passes."""
+    """Run mini-batch steps over ``samples`` rows drawn in shuffled passes.
+
+    The weights live in one flat vector updated in place; the layers are views
+    into it, so a step allocates only the activations and the gradient.
+    """
     if len(x) == 0:
         return net
-    theta = net.flat()
+    theta = net.flat().copy()
+    cur = _views(net, theta)
+    g = np.zeros_like(theta)
+    grad = _views(net, g)
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     t = 0
@@ -197,25 +219,31 @@ def local_steps(net: Network, x: np.ndarray, y: np.ndarray, cfg: TrainConfig, sa
         order = rng.permutation(len(x))
         for start in range(0, len(x), cfg.batch_size):
             idx = order[start:start + cfg.batch_size]
-            cur = net.with_flat(theta)
             outs = forward(cur, x[idx], cfg.dropout, rng)
-            g = _flat_grads(cur, gradients(cur, outs, y[idx], cfg.error_fn))
+            for lay, (gw, gb) in zip(grad.layers, gradients(cur, outs, y[idx], cfg.error_fn)):
+                lay.weights[...] = gw
+                if lay.bias is not None:
+                    lay.bias[...] = gb
             if cfg.l2:
-                g = g + cfg.l2 * theta
+                g += cfg.l2 * theta
             if cfg.l1:
-                g = g + cfg.l1 * np.sign(theta)
+                g += cfg.l1 * np.sign(theta)
             t += 1
             if cfg.optimizer == "adam":
-                m = 0.9 * m + 0.1 * g
-                v = 0.999 * v + 0.001 * g * g
+                m *= 0.9
+                m += 0.1 * g
+                v *= 0.999
+                v += 0.001 * g * g
                 step = cfg.learning_rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
             else:  # adadelta: m holds E[g^2], v holds E[dx^2]
-                m = cfg.rho * m + (1 - cfg.rho) * g * g
+                m *= cfg.rho
+                m += (1 - cfg.rho) * g * g
                 step = np.sqrt(v + cfg.epsilon) / np.sqrt(m + cfg.epsilon) * g
-                v = cfg.rho * v + (1 - cfg.rho) * step * step
-            theta = theta - step
+                v *= cfg.rho
+                v += (1 - cfg.rho) * step * step
+            theta -= step
             if cfg.max_norm_sq is not None:
-                theta = _cap_norms(net, theta, cfg.max_norm_sq)
+                _cap_norms(net, theta, cfg.max_norm_sq)
             done += len(idx)
             if done >= samples:
                 break

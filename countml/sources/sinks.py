@@ -123,6 +123,10 @@ def ship_package(spark: SparkSession) -> None:
     with ``addPyFile``, the same as ``--py-files`` at submit time.
     """
     sc = spark.sparkContext
+    # Spark runs one task per core: keep NumPy's BLAS to one thread per task
+    # instead of every task starting a thread per core.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        sc.environment.setdefault(var, "1")
     if sc.applicationId in _SHIPPED:
         return
     import os
