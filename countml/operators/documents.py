@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countml.sources.sinks import cut_lineage
+
 LANGUAGES = ["de", "en", "es", "fr"]  # class order: codes 0..3
 
 
@@ -29,9 +31,12 @@ def tokens(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.explode(words).alias("token"))
 
 
-def vocabulary(toks: DataFrame, size: int = 93) -> DataFrame:
-    """The ``size`` most frequent tokens: ``position, token, total`` (ties by token)."""
-    totals = toks.groupBy("token").agg(F.count("*").alias("total"))
+def vocabulary(doc_tokens: DataFrame, size: int = 93) -> DataFrame:
+    """The ``size`` most frequent tokens: ``position, token, total`` (ties by token).
+
+    ``doc_tokens`` holds ``id, token, n`` (occurrences of a token in a document).
+    """
+    totals = doc_tokens.groupBy("token").agg(F.sum("n").alias("total"))
     top = totals.orderBy(F.desc("total"), F.asc("token")).limit(size)  # a top-k report
     from pyspark.sql import Window
     w = Window.orderBy(F.desc("total"), F.asc("token"))  # over the k kept tokens only
@@ -41,19 +46,20 @@ def vocabulary(toks: DataFrame, size: int = 93) -> DataFrame:
 def count_table(documents: DataFrame, size: int = 93) -> tuple[DataFrame, DataFrame]:
     """Labelled count table over the top words: ``id, label, label_idx, counts``.
 
-    Returns ``(table, vocabulary)``. Documents without any vocabulary word
-    stay as all-zero rows.
+    Returns ``(table, vocabulary)``. Each text is tokenised once into per
+    document token counts (a partial aggregate, checkpointed), which serve both
+    the vocabulary and the count vectors. Documents without any vocabulary
+    word stay as all-zero rows.
     """
     docs = kept_documents(documents)
-    toks = tokens(docs)
-    vocab = vocabulary(toks, size)
+    doc_tokens = cut_lineage(tokens(docs).groupBy("id", "token").agg(F.count("*").alias("n")))
+    vocab = vocabulary(doc_tokens, size)
     vocab_rows = vocab.collect()  # ``size`` rows
     words = [r["token"] for r in vocab_rows]
     listed = ", ".join(f"'{w}'" for w in words)  # tokens are [a-z]+, safe to quote
-    position = F.expr(f"array_position(array({listed}), token) - 1")
-    hits = (toks.filter(F.expr(f"token IN ({listed})"))
-            .select("id", position.cast("int").alias("pos"))
-            .groupBy("id", "pos").agg(F.count("*").cast("int").alias("n")))
+    hits = (doc_tokens.filter(F.expr(f"token IN ({listed})"))
+            .select("id", F.expr(f"CAST(array_position(array({listed}), token) - 1 AS INT) AS pos"),
+                    F.col("n").cast("int").alias("n")))
     per_doc = hits.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("_m"))  # at most ``size`` entries
     counts = F.transform(F.sequence(F.lit(0), F.lit(len(words) - 1)),
