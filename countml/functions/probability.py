@@ -58,7 +58,16 @@ def balanced(op, items: list):
 
 
 def sum_sql(terms: list[str]) -> str:
-    return balanced(lambda a, b: f"({a} + {b})", [q(t) for t in terms])
+    """Sum of terms. Short sums (a probability row) add left to right, the order a
+    reader expects and the one that fixes the last bits near 0 and 1; long sums
+    (feature rows) are balanced so the expression tree stays shallow."""
+    items = [q(t) for t in terms]
+    if len(items) <= 16:
+        out = items[0]
+        for t in items[1:]:
+            out = f"({out} + {t})"
+        return out
+    return balanced(lambda a, b: f"({a} + {b})", items)
 
 
 def row_sum(cols: list[str]) -> Column:

@@ -396,8 +396,9 @@ def fit_network(rows: DataFrame, columns: list[str], n_classes: int, init: Netwo
     share = validation_share or 0.0
     u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     if partitions is None:
-        # keep each partition's rows small enough to hold as one NumPy block
-        partitions = max(sc.defaultParallelism, math.ceil(rows.count() / 250_000))
+        # about 250,000 rows per partition: small enough to hold as one NumPy
+        # block, large enough that each partition's local steps make progress
+        partitions = max(1, math.ceil(rows.count() / 250_000))
     parts = partitions
     data = (rows.select("id", "label_idx", *[F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns])
             .withColumn("_val", u < F.lit(share))
