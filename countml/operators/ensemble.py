@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from countml.constants import EPS
 from countml.functions import probability as P
+from countml.operators.prep import current_rows
 from countml.sources.sinks import ship_package
 
 
@@ -155,10 +156,15 @@ def _pair_sums(models: list[str], k: int, upper_only: bool):
     return run
 
 
-def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only: bool = False,
+def coloss(preds: DataFrame, classes: list[str], truth: str = "hard", upper_only: bool = False,
            eps: float = EPS) -> DataFrame:
     """Cellwise log loss of model b's rows taking model a's rows as truth.
 
+    ``preds`` are raw prediction rows (``model, id, <classes>, written_at``);
+    each model's current row per id is used. Selecting the current rows
+    hash-partitions them by id, and that partitioning is reused as is: every
+    row of one id meets in one partition for the NumPy fold.
+
     ``truth='hard'`` marks every class where a's normalised row reaches its
     maximum; ``'soft'`` uses a's normalised row itself. Output: one row per
     ordered pair of models including a = b: model_a, model_b, n_ids (shared
@@ -167,6 +173,7 @@ def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only:
     each is mirrored to (b, a).
     """
     k = len(classes)
+    cur = current_rows(preds, classes)
     models = model_names(cur)
     p = normalized(cur, classes, eps)
     if truth == "hard":
@@ -180,8 +187,7 @@ def coloss(cur: DataFrame, classes: list[str], truth: str = "hard", upper_only:
     terms = (P.exprs(y, [f"u{j}" for j in range(k)]) + [P.expr("1D", f"u{k}")]
              + P.exprs([f"{lp[j]} - {l1p[j]}" for j in range(k)], [f"v{j}" for j in range(k)])
              + [P.expr(P.sum_sql(l1p), f"v{k}")])
-    # every row of one id must meet in one partition and batch
-    staged = p.select("model", "id", *terms).repartition("id").sortWithinPartitions("id")
+    staged = p.select("model", "id", *terms).sortWithinPartitions("id")
     ship_package(cur.sparkSession)
     partial = staged.mapInPandas(_pair_sums(models, k, upper_only), _PAIR_SCHEMA)
     sums = partial.groupBy("model_a", "model_b").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))

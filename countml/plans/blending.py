@@ -1,6 +1,6 @@
 """Jobs that blend prediction files, write submissions and compare models.
 
-Model lists default to every model in the table. Jobs with side outputs
+Model lists default to the three models with the most current ids. Jobs with side outputs
 (missing ids, class mass, stray ids) write them as tables next to the main
 output in a fresh run folder and return the main table.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from countml.operators import ensemble
 from countml.operators.prep import current_rows, truth
-from countml.plans.probabilities import mass_by_model
 from countml.sources.sinks import overwrite_partitions, run_dir, write_table
 from countml.sources.tables import load, template_classes, template_ids
 
@@ -106,21 +105,22 @@ def normalize_submission(spark: SparkSession, data_dir: str, model: str | None =
 
 def coloss_matrix(spark: SparkSession, data_dir: str, truth_mode: str = "hard") -> DataFrame:
     """Cellwise loss of every model against every other model taken as truth."""
-    cur, classes = _current(spark, data_dir)
-    return ensemble.coloss(cur, classes, truth_mode)
+    classes = template_classes(spark, data_dir)
+    return ensemble.coloss(load(spark, data_dir, "predictions"), classes, truth_mode)
 
 
 def coloss_upper_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss matrix computed for pairs a < b only and mirrored."""
-    cur, classes = _current(spark, data_dir)
-    return ensemble.coloss(cur, classes, "hard", upper_only=True)
+    classes = template_classes(spark, data_dir)
+    return ensemble.coloss(load(spark, data_dir, "predictions"), classes, "hard", upper_only=True)
 
 
 def coloss_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every prediction file and write the model-to-model loss matrix."""
-    cur, classes = _current(spark, data_dir)
+    classes = template_classes(spark, data_dir)
     out = out_dir or run_dir(spark, "coloss_report")
-    return write_table(ensemble.coloss(cur, classes, "hard"), f"{out}/loss_matrix")
+    return write_table(ensemble.coloss(load(spark, data_dir, "predictions"), classes, "hard"),
+                       f"{out}/loss_matrix")
 
 
 def write_predictions(spark: SparkSession, data_dir: str, table: str | None = None,

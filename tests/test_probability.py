@@ -116,7 +116,7 @@ def test_blend_reports_missing_ids(spark):
 
 @pytest.mark.parametrize("truth,ab,ba", [("hard", 0.569881, 0.504764), ("soft", 0.639711, 0.633338)])
 def test_coloss(two_models, truth, ab, ba):
-    cur = two_models.drop("label_idx")
+    cur = two_models.drop("label_idx").withColumn("written_at", F.lit(dt.datetime(2026, 3, 2)))
     got = {(r["model_a"], r["model_b"]): (r["n_ids"], r["loss"]) for r in ensemble.coloss(cur, C3, truth).collect()}
     assert round(got[("A", "B")][1], 6) == ab and round(got[("B", "A")][1], 6) == ba
     assert got[("A", "A")] == (4, 1.0) and got[("A", "B")][0] == 4
@@ -131,7 +131,8 @@ def test_coloss_brute_force_many_partitions(spark):
         for i in range(200):
             if (i + m) % 3:
                 data.append((f"m{m}", i, rng.random(), rng.random(), rng.random()))
-    df = spark.createDataFrame(data, ["model", "id", *C3]).repartition(7, "id")
+    df = (spark.createDataFrame(data, ["model", "id", *C3]).repartition(7)
+          .withColumn("written_at", F.lit(dt.datetime(2026, 3, 2))))
     got = {(r["model_a"], r["model_b"]): r["loss"] for r in ensemble.coloss(df, C3).collect()}
     import math
     by = {}
