@@ -66,6 +66,8 @@ def taz_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Centred TF-IDF training rows projected on their top principal components."""
     rows, feats = _train_rows(spark, data_dir)
+    if rows.isEmpty():  # no clean training row: nothing to project
+        return spark.createDataFrame([], "id bigint, pcs array<double>")
     weighted = Tfidf.fit(rows, feats).transform(rows, ["id"])
     model = Pca.fit(weighted, feats, k)
     names = [f"pc_{j}" for j in range(k)]
