@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countml.functions.probability import balanced, row_sum
-from countml.operators.prep import by_id, latest_key
+from countml.operators.prep import by_id
 from countml.sources import tables
 from countml.sources.sinks import run_dir, write_table
 from countml.sources.tables import any_null, feature_columns, load, template_classes, template_ids

@@ -71,3 +71,13 @@ def test_max_norm_cap():
     capped = N._cap_norms(net, theta.copy(), 10.0)
     w = net.with_flat(capped).layers[0].weights
     assert np.all((w * w).sum(axis=0) <= 10.0 + 1e-9)
+
+
+def test_stored_network_shapes(spark, sf001):
+    from countml.plans.networks import network_shapes
+    got = {r["network"]: (r["n_params"], r["well_formed"]) for r in network_shapes(spark, sf001).collect()}
+    assert got["net_01_t_s"] == (846, True)           # 93 -> 9, bias on the output
+    assert got["net_02_t_9s_s"] == (927, True)        # 93 -> 9 -> 9, bias on the first layer only
+    assert got["net_03_t_9s_9s_b"] == (936, True)
+    assert got["net_04_t_12s_10s_l"] == (1338, True)
+    assert got["net_08_t_12s_9s_9s"][1] is False     # one unit lacks a weight
