@@ -118,9 +118,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
     Jobs that run NumPy code in tasks send model objects defined here; the
-    workers unpickle them by module name. When the package is not installed
-    on the executors, a zip of it is put in the shared work folder and added
-    with ``addPyFile``, the same as ``--py-files`` at submit time.
+    workers unpickle them by module name. A zip of the package
+    is written on the driver and sent to the executors with ``addPyFile``, the
+    same as ``--py-files`` at submit time, so any checkpoint folder will do.
     """
     sc = spark.sparkContext
     # Spark runs one task per core: keep NumPy's BLAS to one thread per task
@@ -134,11 +134,7 @@ def ship_package(spark: SparkSession) -> None:
 
     import countml
     pkg = os.path.dirname(os.path.abspath(countml.__file__))
-    root = work_dir(spark)
-    target = f"{root}/countml-{uuid.uuid4().hex[:8]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("install countml on the executors (or pass it with --py-files)")
+    local = os.path.join(tempfile.mkdtemp(prefix="countml-"), f"countml-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(local, "w") as zf:
         for base, _, files in os.walk(pkg):
             for f in files:
