@@ -29,7 +29,6 @@ from countml.sources.tables import load
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
 BITS = 4
-_SLICE = 500  # texts hashed together
 
 _ORDER = np.argsort(shingles.constants(BINS * BINS, 5).reshape(BINS, BINS), axis=1)  # probes of each bin
 _MARK = shingles.constants(BINS, 6)
@@ -58,7 +57,7 @@ def _packed(texts: pa.Array) -> list[bytes]:
 
 def fingerprints(texts: pa.Array) -> list[bytes]:
     """The packed fingerprint of every text, 256 bytes each; empty without words."""
-    return [p for i in range(0, len(texts), _SLICE) for p in _packed(texts[i:i + _SLICE])]
+    return [p for part in shingles.slices(texts) for p in _packed(texts.slice(*part))]
 
 
 def likeness(left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -81,8 +80,8 @@ def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held: tuple | None = None  # the row whose next document has not come yet
     for batch in batches:
-        for at in range(0, batch.num_rows, _SLICE):
-            part = batch.slice(at, _SLICE)
+        for place in shingles.slices(batch.column(2)):
+            part = batch.slice(*place)
             ids, copies = part.column(0).to_pylist(), part.column(1).to_pylist()
             texts = [t or "" for t in part.column(2).to_pylist()]
             prints = fingerprints(pa.array(texts, pa.large_string()))

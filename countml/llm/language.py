@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countml.llm.shingles import slices
 from countml.sources.sinks import run_dir, ship_package, write_table
 from countml.sources.tables import load
 
@@ -132,7 +133,7 @@ def identify(model: LanguageModel | None, spark: SparkSession, text: Column) ->
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.predict(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
+        parts = [shared.value.predict(texts.slice(*part)) for part in slices(texts)]
         kinds = (pa.string(), pa.float64())
         return pa.StructArray.from_arrays(
             [pa.concat_arrays([p[i] for p in parts]) if parts else pa.array([], kinds[i]) for i in range(2)],

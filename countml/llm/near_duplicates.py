@@ -40,7 +40,7 @@ _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, digest long, digest2 long, ba
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = shingles.constants(PERMUTATIONS, 3)
-    for batch in batches:
+    for batch in (b.slice(*part) for b in batches for part in shingles.slices(b.column(1))):
         sets, offsets = shingles.distinct_sets(*shingles.shingle_hashes(batch.column(1)))
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
@@ -76,7 +76,7 @@ def signatures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle sets of candidate documents, as bytes; rows whose text is not the class's are left out."""
     factor = shingles.constants(1, 3)[0]
-    for batch in batches:
+    for batch in (b.slice(*part) for b in batches for part in shingles.slices(b.column(1))):
         sets, offsets = shingles.distinct_sets(*shingles.shingle_hashes(batch.column(1)))
         out, keep = [], []
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):

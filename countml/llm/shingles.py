@@ -11,10 +11,14 @@ chance of about 1 in 10^18.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5
+SLICE_BYTES = 2 << 20  # of texts that are worked on together
 _BLOCK = 1 << 20  # bytes hashed at a time, which bounds the working memory
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -60,6 +64,17 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWER["up"], _POWER["down"]
 
 
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of slices that hold about ``most`` bytes, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield at, upto - at
+        at = upto
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end and the offsets between them; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

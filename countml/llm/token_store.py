@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countml.llm.shingles import constants, mix
+from countml.llm.shingles import constants, mix, slices
 from countml.sources.sinks import run_dir, ship_package, write_table
 from countml.sources.tables import load
 
@@ -34,7 +34,6 @@ SHARD_IDS = 16_000_000  # ids after which a new shard begins, at the next key
 PART_KEYS = 100_000  # keys of an index part, on average
 END = 0  # id that closes every document
 NULL_KEY = -(2**63)
-_SLICE = 1000
 # a space next to other white space: such texts are encoded in one piece
 _LOOSE = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}] | [\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 _SALTS = constants(64, 7)
@@ -131,8 +130,8 @@ def _shard_writer(folder: str, tokenizer_json: str):
             return out
 
         for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE):
-                part = batch.slice(at, _SLICE)
+            for place in slices(batch.column(1)):
+                part = batch.slice(*place)
                 own = part.column(0).to_numpy(zero_copy_only=False)
                 if keys and sum(map(len, ids)) > SHARD_IDS and keys[-1][-1] != own[0]:
                     yield close()
