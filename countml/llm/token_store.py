@@ -13,6 +13,7 @@ returned for it. A null key counts as the smallest integer; a null text is empty
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import uuid
@@ -66,40 +67,71 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _encode_all(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     lengths = np.array([len(x) for x in found], dtype=np.int64)
     return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
 
 
-def encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, and how many each text has.
+class Encoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Byte-level BPE never joins what a single space divides, so every distinct
-    word with its leading space is encoded once and its ids are copied.
+    The tokenizer never joins what a single space divides, so a word with its leading space always
+    has the same ids. They are kept for later texts, for ``KEPT`` words at a time.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
-    loose = pc.match_substring_regex(texts, _LOOSE).to_numpy(zero_copy_only=False)
-    whole, whole_lengths = _encode_all(tokenizer, texts.filter(pa.array(loose)).to_pylist())
-    words = pc.split_pattern(texts.filter(pa.array(~loose)), " ")
-    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    flat = pc.list_flatten(words)
-    first = np.zeros(len(flat), dtype=bool)
-    first[np.cumsum(counts) - counts] = True
-    spaced = pc.binary_join_element_wise(
-        pc.if_else(pa.array(first), "", " ").cast(pa.large_string()), flat, pa.scalar("", pa.large_string()))
-    coded = spaced.dictionary_encode()
-    ids, lengths = _encode_all(tokenizer, coded.dictionary.to_pylist())
-    starts = np.cumsum(lengths) - lengths
-    codes = coded.indices.to_numpy()
-    out = np.zeros(len(texts), dtype=np.int64)
-    out[loose] = whole_lengths
-    if len(codes):
-        out[~loose] = np.add.reduceat(lengths[codes], np.cumsum(counts) - counts)
-    joined = np.empty(int(out.sum()), dtype=np.uint32)
-    place = np.cumsum(out) - out
-    joined[_spread(place[~loose], out[~loose])] = ids[_spread(starts[codes], lengths[codes])]
-    joined[_spread(place[loose], out[loose])] = whole
-    return joined, out
+
+    KEPT = 300_000
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _codes(self, words: list[str]) -> np.ndarray:
+        """The number of every word, after encoding those that are new."""
+        if len(self.codes) > self.KEPT:
+            self._forget()
+        new = [w for w in words if w not in self.codes]
+        if new:
+            ids, lengths = _encode_all(self.tokenizer, new)
+            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and how many each text has."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        loose = pc.match_substring_regex(texts, _LOOSE).to_numpy(zero_copy_only=False)
+        whole, whole_lengths = _encode_all(self.tokenizer, texts.filter(pa.array(loose)).to_pylist())
+        words = pc.split_pattern(texts.filter(pa.array(~loose)), " ")
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = pc.list_flatten(words)
+        first = np.zeros(len(flat), dtype=bool)
+        first[np.cumsum(counts) - counts] = True
+        spaced = pc.binary_join_element_wise(
+            pc.if_else(pa.array(first), "", " ").cast(pa.large_string()), flat, pa.scalar("", pa.large_string()))
+        coded = spaced.dictionary_encode()
+        codes = self._codes(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        starts = np.cumsum(self.lengths) - self.lengths
+        out = np.zeros(len(texts), dtype=np.int64)
+        out[loose] = whole_lengths
+        if len(codes):
+            out[~loose] = np.add.reduceat(self.lengths[codes], np.cumsum(counts) - counts)
+        joined = np.empty(int(out.sum()), dtype=np.uint32)
+        place = np.cumsum(out) - out
+        joined[_spread(place[~loose], out[~loose])] = self.ids[_spread(starts[codes], self.lengths[codes])]
+        joined[_spread(place[loose], out[loose])] = whole
+        return joined, out
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for each Python worker, so later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+    from tokenizers import Tokenizer
+    return Encoder(Tokenizer.from_str(tokenizer_json))
 
 
 def _shard(folder: str, ids: list[np.ndarray], lengths: list[np.ndarray], wide: bool) -> str:
@@ -112,10 +144,8 @@ def _shard(folder: str, ids: list[np.ndarray], lengths: list[np.ndarray], wide:
 
 def _shard_writer(folder: str, tokenizer_json: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        wide = tokenizer.get_vocab_size() > 1 << 16
+        encoder = _encoder(tokenizer_json)
+        wide = encoder.tokenizer.get_vocab_size() > 1 << 16
         keys, ids, lengths, number = [], [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -135,7 +165,7 @@ def _shard_writer(folder: str, tokenizer_json: str):
                 own = part.column(0).to_numpy(zero_copy_only=False)
                 if keys and sum(map(len, ids)) > SHARD_IDS and keys[-1][-1] != own[0]:
                     yield close()
-                found, counts = encode(tokenizer, part.column(1))
+                found, counts = encoder.encode(part.column(1))
                 ended = np.full(len(found) + len(own), END, dtype="<u4" if wide else "<u2")
                 ended[_spread(np.cumsum(counts + 1) - counts - 1, counts)] = found
                 keys.append(own)
