@@ -30,6 +30,7 @@ from countml.sources.tables import load
 LENGTH = 200  # bytes of a repeated passage, at least
 GRAM = 64  # bytes that an anchor's hash covers
 BATCHES = 2
+SLOTS = 1 << 24  # of the bit map that tells documents without a match
 _BLOCK = 1 << 20  # string starts that are hashed at a time, which bounds the working memory
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = constants(256, 11)
@@ -119,21 +120,21 @@ class SuffixFamily:
     def add(self, entries: DataFrame) -> DataFrame:
         """Anchors that the batch repeats, within itself or from an earlier batch."""
         batch = self._write(entries, "level")
-        own = batch.groupBy("anchor").agg(F.count("*").alias("n"))
+        own = self._write(batch.groupBy("anchor").agg(F.count("*").alias("n")).sortWithinPartitions("anchor"), "anchors")
         repeated = own.filter("n > 1").select("anchor")
-        for _, level in self.levels:
-            repeated = repeated.union(own.select("anchor").join(level.select("anchor"), "anchor", "left_semi"))
-        found = self._write(repeated.distinct(), "repeated")
-        self.levels.append((1, batch))
+        for _, _, anchors in self.levels:  # one row for each anchor on both sides, however common it is
+            repeated = repeated.union(own.select("anchor").join(anchors.select("anchor"), "anchor", "left_semi"))
+        found = self._write(repeated, "repeated")
+        self.levels.append((1, batch, own))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, older.union(newer)))
+            (size, newer, x), (_, older, y) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, older.union(newer), y.union(x)))
         return found
 
     def entries(self) -> DataFrame:
         """All entries of all levels."""
         out = self.levels[0][1]
-        for _, level in self.levels[1:]:
+        for _, level, _ in self.levels[1:]:
             out = out.union(level)
         return out
 
@@ -175,6 +176,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _marked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with a column ``maybe`` that is true wherever ``doc`` stands in ``docs``, and seldom elsewhere.
+
+    It saves shuffling texts for nothing. The broadcast bit map has at most SLOTS / 64 rows.
+    """
+    slot = F.pmod("doc", F.lit(SLOTS))
+    bits = docs.select(slot.alias("s")).groupBy(F.expr("s DIV 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(s % 64 AS INT))")).alias("bits"))
+    bit = F.expr(f"shiftrightunsigned(coalesce(bits, 0L), CAST(pmod(doc, {SLOTS}) % 64 AS INT)) & 1L = 1L")
+    return rows.join(F.broadcast(bits), F.expr(f"pmod(doc, {SLOTS}) DIV 64 = word"), "left").select(
+        *rows.columns, bit.alias("maybe"))
+
+
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    batches: int = BATCHES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row; ``kept`` holds the remaining bytes."""
@@ -189,7 +203,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         batch = rows.filter(F.pmod("doc", F.lit(batches)) == i).select("doc", "text").mapInArrow(_entries, _ENTRY)
         found = family.add(batch)
         repeated = found if repeated is None else repeated.union(found)
-    candidates = write_table(family.entries().join(repeated.distinct(), "anchor", "left_semi"), f"{path}/candidates")
+    repeated = write_table(repeated.distinct(), f"{path}/anchors")
+    candidates = write_table(family.entries().join(repeated, "anchor", "left_semi"), f"{path}/candidates")
     # whole stretches that occur again, and stretches whose anchor has another stretch as well
     kinds = candidates.groupBy("anchor", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
@@ -204,14 +219,19 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = write_table(marked.filter("whole OR compare"), f"{path}/marked")
     span = F.struct("at", "strings")
     compared = marked.filter("compare").groupBy("doc").agg(F.collect_list(span).alias("spans"))  # of one text
-    strings = write_table(rows.select("doc", "text").join(compared, "doc").dropDuplicates(["doc"]).mapInArrow(
+    compared = write_table(compared, f"{path}/compared")
+    strings = write_table(_marked(rows, compared).filter("maybe").select("doc", "text").join(compared, "doc").dropDuplicates(["doc"]).mapInArrow(
         _strings, "doc long, string long, at int"), f"{path}/strings")
     again = write_table(strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string"),
                         f"{path}/again")
     single = strings.join(again, "string").select("doc", "at", F.lit(1).alias("strings"))
     spans = marked.filter("whole").select("doc", "at", "strings").union(single).groupBy("doc").agg(
         F.collect_list(span).alias("spans"))
-    return rows.join(write_table(spans, f"{path}/spans"), "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = write_table(spans, f"{path}/spans")
+    marked_rows = _marked(rows, spans)
+    cut = marked_rows.filter("maybe").join(spans, "doc", "left").select("doc_id", "text", "spans")
+    whole = marked_rows.filter("NOT maybe").select("doc_id", "text", F.lit(None).cast(cut.schema["spans"].dataType))
+    return cut.union(whole).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
