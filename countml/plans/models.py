@@ -32,6 +32,7 @@ class Inputs:
         train = load(spark, data_dir, "train_counts")
         self.features = feature_columns(train)
         self.train = cut_lineage(labelled_rows(train, self.classes))
+        self.clean = clean_count_rows(train)  # labelled or not: feature statistics are fitted on these
         self.test = clean_count_rows(load(spark, data_dir, "test_counts"))
 
 
@@ -59,7 +60,7 @@ def _report_training_loss(inp: Inputs, model, transform, out: str) -> None:
 
 
 def _tfidf(inp: Inputs):
-    t = Tfidf.fit(inp.train, inp.features)
+    t = Tfidf.fit(inp.clean, inp.features)
     return lambda df: t.transform(df)
 
 
