@@ -8,7 +8,7 @@ family; the batch then becomes a level, and levels of equal size merge, so their
 logarithmic. Entries that share an anchor with another one are the candidates.
 
 A stretch that occurs again as a whole is repeated. Where only the anchor agrees, at the edges of a
-passage, the 200-byte strings of the stretch are compared one by one. Bytes covered by a repeated
+passage, parts of eight 200-byte strings are compared in the same way, and then single strings. Bytes covered by a repeated
 string are removed; strings are judged on the texts as they came, and never cross documents.
 
 A null text is empty. Rows that repeat count as separate documents.
@@ -29,6 +29,7 @@ from countml.sources.tables import load
 
 LENGTH = 200  # bytes of a repeated passage, at least
 GRAM = 64  # bytes that an anchor's hash covers
+PART = 8  # strings that are compared together at the edges of passages
 BATCHES = 2
 SLOTS = 1 << 24  # of the bit map that tells documents without a match
 _BLOCK = 1 << 20  # string starts that are hashed at a time, which bounds the working memory
@@ -36,7 +37,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = constants(256, 11)
 _POWERS: dict[str, np.ndarray] = {}
 
-_ENTRY = "doc long, anchor long, stretch long, at int, strings int"
+_ENTRY = "doc long, anchor long, stretch long, at int, strings int, lead int"
 
 
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +105,8 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[doc[first]]), pa.array(grams[chosen[first]].view(np.int64)),
                 pa.array(stretch.view(np.int64)), pa.array((first + at - offsets[doc[first]]).astype(np.int32)),
-                pa.array(count.astype(np.int32))], names=["doc", "anchor", "stretch", "at", "strings"])
+                pa.array(count.astype(np.int32)), pa.array((chosen[first] - first).astype(np.int32))],
+                names=["doc", "anchor", "stretch", "at", "strings", "lead"])
 
 
 class SuffixFamily:
@@ -139,6 +141,32 @@ class SuffixFamily:
         return out
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches cut into parts of up to PART strings, counted from the anchor, as entries of their own.
+
+    The anchor of a part is the hash of the bytes that all its strings have in common.
+    """
+    for batch in batches:
+        for row in range(batch.num_rows):
+            data = np.frombuffer((batch.column(1)[row].as_py() or "").encode("utf-8"), np.uint8)
+            out = []
+            for span in batch.column(2)[row].as_py():
+                at, count, lead = span["at"], span["strings"], span["lead"]
+                hashes = _Hashes(data[at:at + count + LENGTH - 1])
+                part = (np.arange(count) - lead) // PART
+                first = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
+                size = np.diff(first, append=count)
+                begin = lead + PART * part[first]
+                out.append((hashes.of(begin + PART - 1, begin + LENGTH),
+                            hashes.of(first, first + size + LENGTH - 1) + size.astype(np.uint64), first + at, size))
+            anchor, stretch, places, sizes = (np.concatenate(x) for x in zip(*out))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(places), batch.column(0)[row].as_py())), pa.array(anchor.view(np.int64)),
+                pa.array(stretch.view(np.int64)), pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                pa.array(np.zeros(len(places), np.int32))],
+                names=["doc", "anchor", "stretch", "at", "strings", "lead"])
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of each 200-byte string in the stretches that are compared one by one."""
     for batch in batches:
@@ -189,6 +217,28 @@ def _marked(rows: DataFrame, docs: DataFrame) -> DataFrame:
         *rows.columns, bit.alias("maybe"))
 
 
+def _compare(entries: DataFrame, path: str) -> DataFrame:
+    """Entries that occur again as a whole, and one of each kind that shares only its anchor with others."""
+    kinds = write_table(entries.groupBy("anchor", "stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first")), f"{path}/counted")
+    several = write_table(kinds.groupBy("anchor").agg(F.count("*").alias("stretches")).filter("stretches > 1")
+                          .select(F.col("anchor").alias("shared")), f"{path}/several")
+    kinds = write_table(kinds.join(several, F.col("anchor") == F.col("shared"), "left").select(
+        "anchor", "stretch", "first", (F.col("n") > 1).alias("whole"), F.col("shared").isNotNull().alias("edge"))
+        .filter("whole OR edge"), f"{path}/kinds")
+    marked = entries.join(kinds, ["anchor", "stretch"]).select(
+        "doc", "at", "strings", "lead", "whole",
+        (F.col("edge") & (F.struct("doc", "at") == F.col("first"))).alias("compare"))
+    return write_table(marked.filter("whole OR compare"), f"{path}/marked")
+
+
+def _with_texts(rows: DataFrame, marked: DataFrame, path: str) -> DataFrame:
+    """``doc, text, spans``: texts with the stretches that have to be compared in smaller pieces."""
+    spans = write_table(marked.filter("compare").groupBy("doc").agg(
+        F.collect_list(F.struct("at", "strings", "lead")).alias("spans")), path)  # of one text
+    return _marked(rows, spans).filter("maybe").select("doc", "text").join(spans, "doc").dropDuplicates(["doc"])
+
+
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    batches: int = BATCHES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row; ``kept`` holds the remaining bytes."""
@@ -205,28 +255,17 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         repeated = found if repeated is None else repeated.union(found)
     repeated = write_table(repeated.distinct(), f"{path}/anchors")
     candidates = write_table(family.entries().join(repeated, "anchor", "left_semi"), f"{path}/candidates")
-    # whole stretches that occur again, and stretches whose anchor has another stretch as well
-    kinds = candidates.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
-    kinds = write_table(kinds, f"{path}/stretches")
-    several = write_table(kinds.groupBy("anchor").agg(F.count("*").alias("stretches")).filter("stretches > 1")
-                          .select(F.col("anchor").alias("shared")), f"{path}/several")
-    kinds = write_table(kinds.join(several, F.col("anchor") == F.col("shared"), "left").select(
-        "anchor", "stretch", "first", (F.col("n") > 1).alias("whole"), F.col("shared").isNotNull().alias("edge"))
-        .filter("whole OR edge"), f"{path}/kinds")
-    marked = candidates.join(kinds, ["anchor", "stretch"]).select(
-        "doc", "at", "strings", "whole", (F.col("edge") & (F.struct("doc", "at") == F.col("first"))).alias("compare"))
-    marked = write_table(marked.filter("whole OR compare"), f"{path}/marked")
-    span = F.struct("at", "strings")
-    compared = marked.filter("compare").groupBy("doc").agg(F.collect_list(span).alias("spans"))  # of one text
-    compared = write_table(compared, f"{path}/compared")
-    strings = write_table(_marked(rows, compared).filter("maybe").select("doc", "text").join(compared, "doc").dropDuplicates(["doc"]).mapInArrow(
+    marked = _compare(candidates, f"{path}/stretches")
+    parts = _with_texts(rows, marked, f"{path}/edges").mapInArrow(_parts, _ENTRY)
+    smaller = _compare(write_table(parts, f"{path}/parts"), f"{path}/smaller")
+    strings = write_table(_with_texts(rows, smaller, f"{path}/rest").mapInArrow(
         _strings, "doc long, string long, at int"), f"{path}/strings")
     again = write_table(strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string"),
                         f"{path}/again")
     single = strings.join(again, "string").select("doc", "at", F.lit(1).alias("strings"))
-    spans = marked.filter("whole").select("doc", "at", "strings").union(single).groupBy("doc").agg(
-        F.collect_list(span).alias("spans"))
+    found = marked.union(smaller).filter("whole").select("doc", "at", "strings")
+    spans = found.union(single).groupBy("doc").agg(
+        F.collect_list(F.struct("at", "strings")).alias("spans"))
     spans = write_table(spans, f"{path}/spans")
     marked_rows = _marked(rows, spans)
     cut = marked_rows.filter("maybe").join(spans, "doc", "left").select("doc_id", "text", "spans")
