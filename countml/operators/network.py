@@ -9,14 +9,16 @@ broadcast and come back as sums.
 Scoring is one matrix product per layer and Arrow batch (``mapInPandas``);
 it never shuffles.
 
-Training uses iterative parameter mixing (McDonald et al., 2010): rows are
-hash-spread over partitions and checkpointed; each round broadcasts the
-current weights, every partition runs mini-batch steps over its own rows and
-returns its updated weights scaled by its row count, the weight vectors are
-summed chunk by chunk on executors, and the driver divides by the total.
-The same job also measures the incoming weights' validation error, which
-drives early stopping; the best weights seen are kept. Tasks seed their
-random streams by (seed, round, partition), so a retried task repeats itself.
+Training works on blocks of about 2,000 rows that are packed once. What a block
+adds depends on its rows alone, never on the partition it lies in, and sums go
+to the driver through a tree, so they stay as small as the networks.
+
+* ``fit_networks`` sums exact gradients over all rows, once an epoch, for many
+  networks in the same pass; the driver holds the optimiser's state and stops
+  each network by its own validation error, epoch by epoch.
+* ``fit_dropout`` runs mini-batch steps inside every block from common weights
+  and averages weights and step sizes after each exchange. Random numbers are
+  drawn by (seed, exchange, block), so a retried task repeats itself.
 """
 
 from __future__ import annotations
@@ -27,13 +29,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countml.constants import PATIENCE_EPOCHS, STEEP_SIGMOID_SLOPE
-from countml.sources.sinks import ship_package
+from countml.sources.sinks import cut_lineage, ship_package
 
 ACTIVATIONS = ("sigmoid", "steep_sigmoid", "linear", "softmax", "relu")
 
@@ -109,7 +110,7 @@ def forward(net: Network, x: np.ndarray, drop: tuple[float, float] | None = None
     outs = [x]
     h = x
     if drop and drop[0] > 0:
-        h = h * (rng.random(h.shape) >= drop[0]) / (1.0 - drop[0])
+        h = h * (rng.random(h.shape, dtype=np.float32) >= drop[0]) / (1.0 - drop[0])
         outs[0] = h
     last = len(net.layers) - 1
     for i, lay in enumerate(net.layers):
@@ -118,7 +119,7 @@ def forward(net: Network, x: np.ndarray, drop: tuple[float, float] | None = None
             z = z + lay.bias
         h = _act(z, lay.activation, lay.slope)
         if drop and i < last and drop[1] > 0:
-            h = h * (rng.random(h.shape) >= drop[1]) / (1.0 - drop[1])
+            h = h * (rng.random(h.shape, dtype=np.float32) >= drop[1]) / (1.0 - drop[1])
         outs.append(h)
     return outs
 
@@ -159,19 +160,17 @@ def gradients(net: Network, outs: list[np.ndarray], y: np.ndarray, kind: str) ->
 
 
 @dataclass
-class TrainConfig:
-    """How each partition updates its copy of the weights."""
+class DropoutConfig:
+    """How a dropout network's weights are updated, by ADADELTA steps."""
 
-    optimizer: str = "adam"  # or "adadelta"
-    learning_rate: float = 0.005
-    batch_size: int = 32
+    batch_size: int = 16
     rho: float = 0.99
     epsilon: float = 1e-8
-    l1: float = 0.0
-    l2: float = 0.0
-    max_norm_sq: float | None = None  # cap on each unit's squared incoming weights
-    dropout: tuple[float, float] | None = None  # (input, hidden)
-    error_fn: str = "diff"
+    l1: float = 1e-5
+    l2: float = 1e-5
+    max_norm_sq: float = 10.0  # cap on each unit's squared incoming weights
+    dropout: tuple[float, float] = (0.05, 0.5)  # (input, hidden)
+    samples_per_exchange: int = 2_000
 
 
 def _flat_grads(net: Network, grads: list[tuple]) -> np.ndarray:
@@ -198,56 +197,39 @@ def _views(net: Network, flat: np.ndarray) -> Network:
     return Network(layers)
 
 
-def local_steps(net: Network, x: np.ndarray, y: np.ndarray, cfg: TrainConfig, samples: int,
-                rng: np.random.Generator) -> Network:
+def local_steps(net: Network, state: np.ndarray, x: np.ndarray, y: np.ndarray, cfg: DropoutConfig,
+                samples: int, rng: np.random.Generator) -> np.ndarray:
     """Run mini-batch steps over ``samples`` rows drawn in shuffled passes.
 
-    The weights live in one flat vector updated in place; the layers are views
-    into it, so a step allocates only the activations and the gradient.
+    ``state`` holds the weights and the running squares of gradients and steps. The layers are views
+    into flat vectors updated in place, so a step allocates only the activations and the gradient.
     """
-    if len(x) == 0:
-        return net
-    theta = net.flat().copy()
+    theta, squares, steps = state = state.copy()
     cur = _views(net, theta)
     g = np.zeros_like(theta)
     grad = _views(net, g)
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
-    t = 0
     done = 0
     while done < samples:
         order = rng.permutation(len(x))
         for start in range(0, len(x), cfg.batch_size):
             idx = order[start:start + cfg.batch_size]
             outs = forward(cur, x[idx], cfg.dropout, rng)
-            for lay, (gw, gb) in zip(grad.layers, gradients(cur, outs, y[idx], cfg.error_fn)):
+            for lay, (gw, gb) in zip(grad.layers, gradients(cur, outs, y[idx], "diff")):
                 lay.weights[...] = gw
                 if lay.bias is not None:
                     lay.bias[...] = gb
-            if cfg.l2:
-                g += cfg.l2 * theta
-            if cfg.l1:
-                g += cfg.l1 * np.sign(theta)
-            t += 1
-            if cfg.optimizer == "adam":
-                m *= 0.9
-                m += 0.1 * g
-                v *= 0.999
-                v += 0.001 * g * g
-                step = cfg.learning_rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
-            else:  # adadelta: m holds E[g^2], v holds E[dx^2]
-                m *= cfg.rho
-                m += (1 - cfg.rho) * g * g
-                step = np.sqrt(v + cfg.epsilon) / np.sqrt(m + cfg.epsilon) * g
-                v *= cfg.rho
-                v += (1 - cfg.rho) * step * step
+            g += cfg.l2 * theta + cfg.l1 * np.sign(theta)
+            squares *= cfg.rho
+            squares += (1 - cfg.rho) * g * g
+            step = np.sqrt((steps + cfg.epsilon) / (squares + cfg.epsilon)) * g
+            steps *= cfg.rho
+            steps += (1 - cfg.rho) * step * step
             theta -= step
-            if cfg.max_norm_sq is not None:
-                _cap_norms(net, theta, cfg.max_norm_sq)
+            _cap_norms(net, theta, cfg.max_norm_sq)
             done += len(idx)
             if done >= samples:
                 break
-    return net.with_flat(theta)
+    return state
 
 
 def _cap_norms(net: Network, theta: np.ndarray, cap: float) -> np.ndarray:
@@ -255,9 +237,10 @@ def _cap_norms(net: Network, theta: np.ndarray, cap: float) -> np.ndarray:
     for lay in net.layers:
         n = lay.weights.size
         w = theta[at:at + n].reshape(lay.weights.shape)
-        sq = (w * w).sum(axis=0)
-        scale = np.where(sq > cap, np.sqrt(cap / np.maximum(sq, 1e-300)), 1.0)
-        theta[at:at + n] = (w * scale).ravel()
+        squares = np.einsum("ij,ij->j", w, w)
+        over = squares > cap
+        if over.any():
+            w[:, over] *= np.sqrt(cap / squares[over])
         at += n + (lay.bias.size if lay.bias is not None else 0)
     return theta
 
@@ -338,12 +321,13 @@ def score_rows(df: DataFrame, net: Network, columns: list[str], keep: list[str],
     return df.select(*keep, *casts).mapInPandas(run, schema)
 
 
-def score_rows_many(df: DataFrame, nets: dict[str, Network], columns: list[str], key: str = "id") -> DataFrame:
-    """``network, id, outputs`` for every network and row, in one pass over the rows."""
+def score_rows_many(df: DataFrame, nets: dict[str, Network], columns: list[str],
+                    keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """``network, *keep, outputs`` for every network and row, in one pass over the rows."""
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(nets)
-    schema = T.StructType([T.StructField("network", T.StringType()), df.schema[key],
+    schema = T.StructType([T.StructField("network", T.StringType()), *[df.schema[k] for k in keep],
                            T.StructField("outputs", T.ArrayType(T.DoubleType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -351,126 +335,174 @@ def score_rows_many(df: DataFrame, nets: dict[str, Network], columns: list[str],
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64)
             for name, model in models.items():
-                yield pd.DataFrame({"network": name, key: pdf[key].to_numpy(), "outputs": list(score(model, x))})
+                yield pd.DataFrame({"network": name, **{k: pdf[k] for k in keep}, "outputs": list(score(model, x))})
 
     casts = [F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns]
-    return df.select(key, *casts).mapInPandas(run, schema)
+    return df.select(*keep, *casts).mapInPandas(run, schema)
 
 
 def output_columns(df: DataFrame, out: str, names: list[str]) -> list:
     return [F.col(out)[i].alias(n) for i, n in enumerate(names)]
 
 
-_ROUND_SCHEMA = T.StructType([
-    T.StructField("chunk", T.IntegerType()), T.StructField("n", T.LongType()),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-    T.StructField("val_err", T.DoubleType()), T.StructField("n_val", T.LongType()),
-])
+BLOCK_ROWS = 2_000  # on average
+
+
+@dataclass
+class Blocks:
+    """Training rows packed into blocks: ``block, draw, label, x`` as arrays in binary columns."""
+
+    rdd: object
+    n_rows: int
+    n_blocks: int
+
+
+def pack_blocks(rows: DataFrame, columns: list[str], seed: int = 1) -> Blocks:
+    """Pack ``id, label_idx, *columns`` by a hash of the whole row, and checkpoint the blocks.
+
+    ``draw`` is the id's number in [0, 1) that decides whether the row is held out.
+    """
+    ship_package(rows.sparkSession)
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("no training rows")
+    n_blocks = math.ceil(n_rows / BLOCK_ROWS)
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    keyed = rows.select(
+        F.xxhash64("id", "label_idx", *columns).alias("key"), draw.alias("draw"), "label_idx",
+        F.expr(f"array({', '.join(f'CAST(`{c}` AS DOUBLE)' for c in columns)})").alias("x"))
 
-CHUNK = 1 << 16
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("key", kind="stable")
+        return pd.DataFrame({
+            "block": [int(pdf["block"].iloc[0])], "draw": [pdf["draw"].to_numpy(np.float64).tobytes()],
+            "label": [pdf["label_idx"].to_numpy(np.int64).tobytes()],
+            "x": [np.stack(pdf["x"].to_numpy()).astype(np.float64).tobytes()]})
+
+    packed = (keyed.withColumn("block", F.pmod("key", F.lit(n_blocks))).groupBy("block")
+              .applyInPandas(pack, "block long, draw binary, label binary, x binary"))
+    return Blocks(cut_lineage(packed).rdd, n_rows, n_blocks)
+
+
+def _unpack(row, net: Network, target: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's draws, inputs and wanted outputs: class indicators, or the class code itself."""
+    draw, label = np.frombuffer(row["draw"], np.float64), np.frombuffer(row["label"], np.int64)
+    x = np.frombuffer(row["x"], np.float64).reshape(len(draw), -1)
+    y = label.astype(np.float64).reshape(-1, 1) if target == "code" else np.eye(net.sizes[-1])[label]
+    return draw, x, y
+
+
+@dataclass
+class Member:
+    """A network to train: its first weights and how to train it."""
+
+    network: Network
+    max_epochs: int
+    validation_share: float = 0.0  # of ids; 0 trains on all rows for all epochs
+    error_fn: str = "diff"
 
 
 @dataclass
 class FitResult:
     network: Network
-    best_round: int
-    history: list[float] = field(default_factory=list)
-
-
-def fit_network(rows: DataFrame, columns: list[str], n_classes: int, init: Network, cfg: TrainConfig,
-                max_epochs: int, validation_share: float | None, seed: int = 1,
-                samples_per_round: int | None = None, max_rounds: int = 25,
-                patience_epochs: int = PATIENCE_EPOCHS, partitions: int | None = None,
-                target: str = "onehot") -> FitResult:
-    """Train ``init`` on ``rows`` (``id, label_idx, *columns``) by parameter mixing.
-
-    ``validation_share`` holds out a hashed share of ids for early stopping
-    (None or 0 trains on all rows for all epochs). ``target`` is ``onehot``
-    (class indicators) or ``code`` (the class code as one regression output).
-    Each round covers ``samples_per_round`` rows across all partitions, by
-    default enough that the whole fit takes at most ``max_rounds`` rounds.
+    best_epoch: int
+    history: list[float] = field(default_factory=list)  # validation error before every epoch
+
+
+def _gradient_sums(members: list[Member], shared, target: str):
+    """Per partition, for all members end to end: gradient sum, rows, validation error, validation rows."""
+    def run(rows: Iterator) -> Iterator[np.ndarray]:
+        nets = [m.network.with_flat(theta) for m, theta in zip(members, shared.value)]
+        total = None
+        for row in rows:
+            parts = []
+            for member, net in zip(members, nets):
+                draw, x, y = _unpack(row, net, target)
+                held = draw < member.validation_share
+                own = ~held
+                error = error_signal(y[held], score(net, x[held]), member.error_fn)
+                n = int(own.sum())
+                grads = gradients(net, forward(net, x[own]), y[own], member.error_fn) if n else None
+                parts.append(_flat_grads(net, grads) * n if n else np.zeros(net.flat().size))
+                parts.append(np.array([n, (error * error).sum(), held.sum()], dtype=np.float64))
+            total = np.concatenate(parts) if total is None else total + np.concatenate(parts)
+        if total is not None:
+            yield total
+    return run
+
+
+def fit_networks(blocks: Blocks, members: list[Member], target: str = "onehot", learning_rate: float = 0.03,
+                 patience: int = PATIENCE_EPOCHS) -> list[FitResult]:
+    """Train all members by Adam steps on exact gradients, one pass over the rows an epoch.
+
+    A member stops when its validation error has not improved for ``patience`` epochs, or after its
+    last epoch; its best weights are kept. ``target`` is ``onehot`` or ``code`` (one output that
+    regresses the class code).
     """
-    spark: SparkSession = rows.sparkSession
-    ship_package(spark)
-    sc = spark.sparkContext
-    share = validation_share or 0.0
-    u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    if partitions is None:
-        # about 250,000 rows per partition: small enough to hold as one NumPy
-        # block, large enough that each partition's local steps make progress
-        partitions = max(1, math.ceil(rows.count() / 250_000))
-    parts = partitions
-    data = (rows.select("id", "label_idx", *[F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in columns])
-            .withColumn("_val", u < F.lit(share))
-            .repartition(parts, F.xxhash64("id", F.lit(seed + 1))))
-    data = data.checkpoint(eager=True)  # cut lineage: rounds re-read the checkpoint
-    counts = data.groupBy("_val").count().collect()  # two rows
-    n_train = sum(r["count"] for r in counts if not r["_val"])
-    if n_train == 0:
-        raise ValueError("no training rows")
-    total = max_epochs * n_train
-    per_round = samples_per_round or max(n_train, math.ceil(total / max_rounds))
-    rounds = max(1, math.ceil(total / per_round))
-    patience = max(1, math.ceil(patience_epochs * n_train / per_round))
-
-    def make_task(shared, rnd: int):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = [b for b in batches if not b.empty]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)  # this partition's rows
-            net = shared.value
-            pid = TaskContext.get().partitionId()
-            rng = np.random.default_rng([seed, rnd, pid])
-            x = pdf[columns].to_numpy(dtype=np.float64)
-            lab = pdf["label_idx"].to_numpy()
-            if target == "code":
-                y = lab.astype(np.float64).reshape(-1, 1)
-            else:
-                y = np.eye(n_classes)[lab]
-            val = pdf["_val"].to_numpy(dtype=bool)
-            val_err, n_val = 0.0, int(val.sum())
-            if n_val:
-                e = error_signal(y[val], score(net, x[val]), cfg.error_fn)
-                val_err = float((e * e).sum())
-            tr = ~val
-            n_tr = int(tr.sum())
-            local = math.ceil(per_round * n_tr / max(1, n_train))
-            flat = local_steps(net, x[tr], y[tr], cfg, local, rng).flat() * n_tr
-            rows_out = []
-            for ci, start in enumerate(range(0, len(flat), CHUNK)):
-                rows_out.append((ci, n_tr, flat[start:start + CHUNK].tolist(),
-                                 val_err if ci == 0 else 0.0, n_val if ci == 0 else 0))
-            yield pd.DataFrame(rows_out, columns=["chunk", "n", "values", "val_err", "n_val"])
-        return run
-
-    def add_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-        vals = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(pdf["n"].sum())],
-                             "values": [vals.tolist()], "val_err": [float(pdf["val_err"].sum())],
-                             "n_val": [int(pdf["n_val"].sum())]})
-
-    net = init
-    best, best_err, best_round, since = init, math.inf, 0, 0
-    history = []
-    for rnd in range(rounds + 1):
-        shared = sc.broadcast(net)
-        summed = (data.mapInPandas(make_task(shared, rnd), _ROUND_SCHEMA)
-                  .groupBy("chunk").applyInPandas(add_chunks, _ROUND_SCHEMA)
-                  .collect())  # one row per weight chunk: the model's size, not the data's
-        shared.unpersist()
-        summed.sort(key=lambda r: r["chunk"])
-        n_sum = summed[0]["n"]
-        val_err = sum(r["val_err"] for r in summed)
-        n_val = sum(r["n_val"] for r in summed)
-        # validation error of the weights that entered this round
-        err = val_err / n_val if n_val else -float(rnd)
-        history.append(err)
-        if err < best_err:
-            best, best_err, best_round, since = net, err, rnd, 0
-        else:
-            since += 1
-        if (n_val and since >= patience) or rnd == rounds:
-            break
-        net = net.with_flat(np.concatenate([np.asarray(r["values"]) for r in summed]) / max(1, n_sum))
-    return FitResult(best if share > 0 else net, best_round, history)
+    sc = blocks.rdd.context
+    thetas = [m.network.flat() for m in members]
+    moments = [np.zeros((2, len(t))) for t in thetas]
+    best = [(math.inf, 0, t) for t in thetas]
+    history: list[list[float]] = [[] for _ in members]
+    active, epoch = list(range(len(members))), 0
+    while active:
+        shared = sc.broadcast([thetas[i] for i in active])
+        sums = blocks.rdd.mapPartitions(
+            _gradient_sums([members[i] for i in active], shared, target)).treeReduce(np.add)
+        shared.destroy()
+        going, at = [], 0
+        for i in active:
+            size = len(thetas[i])
+            gradient, (n, error, n_held) = sums[at:at + size], sums[at + size:at + size + 3]
+            at += size + 3
+            if not n:
+                raise ValueError("no training rows outside the validation share")
+            if n_held:
+                history[i].append(error / n_held)
+                if history[i][-1] < best[i][0]:
+                    best[i] = (history[i][-1], epoch, thetas[i])
+            if epoch == members[i].max_epochs or (n_held and epoch - best[i][1] >= patience):
+                continue
+            gradient = gradient / n
+            first, second = moments[i]
+            first += 0.1 * (gradient - first)
+            second += 0.001 * (gradient * gradient - second)
+            thetas[i] = thetas[i] - learning_rate * (first / (1 - 0.9 ** (epoch + 1))) / (
+                np.sqrt(second / (1 - 0.999 ** (epoch + 1))) + 1e-8)
+            if not n_held:
+                best[i] = (math.inf, epoch + 1, thetas[i])
+            if n_held or epoch + 1 < members[i].max_epochs:
+                going.append(i)
+        active, epoch = going, epoch + 1
+    return [FitResult(m.network.with_flat(b[2]), b[1], h) for m, b, h in zip(members, best, history)]
+
+
+def _exchange(net: Network, shared, cfg: DropoutConfig, samples: int, seed: int, number: int):
+    """Per partition: the blocks' states after their local steps, each times its rows."""
+    def run(rows: Iterator) -> Iterator[np.ndarray]:
+        total = None
+        for row in rows:
+            _, x, y = _unpack(row, net, "onehot")
+            rng = np.random.default_rng([seed, number, row["block"]])
+            state = local_steps(net, shared.value, x.astype(np.float32), y.astype(np.float32), cfg, samples, rng)
+            total = state * np.float32(len(x)) if total is None else total + state * np.float32(len(x))
+        if total is not None:
+            yield total
+    return run
+
+
+def fit_dropout(blocks: Blocks, init: Network, cfg: DropoutConfig, epochs: int, seed: int) -> Network:
+    """Train a dropout network: every block runs its own steps, and all meet after each exchange."""
+    weights = init.flat().astype(np.float32)
+    state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+    shape = Network([Layer(lay.weights.astype(np.float32), lay.bias, lay.activation, lay.slope)
+                     for lay in init.layers])
+    left, number = math.ceil(epochs * blocks.n_rows / blocks.n_blocks), 0  # samples of a block
+    while left > 0:
+        samples = min(left, cfg.samples_per_exchange)
+        shared = blocks.rdd.context.broadcast(state)
+        state = blocks.rdd.mapPartitions(
+            _exchange(shape, shared, cfg, samples, seed, number)).treeReduce(np.add) / np.float32(blocks.n_rows)
+        shared.destroy()
+        left, number = left - samples, number + 1
+    return init.with_flat(state[0].astype(np.float64))

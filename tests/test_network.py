@@ -81,3 +81,25 @@ def test_stored_network_shapes(spark, sf001):
     assert got["net_03_t_9s_9s_b"] == (936, True)
     assert got["net_04_t_12s_10s_l"] == (1338, True)
     assert got["net_08_t_12s_9s_9s"][1] is False     # one unit lacks a weight
+
+
+def test_training_does_not_depend_on_partitions(spark):
+    rows = spark.range(5000).selectExpr("id", "CAST(id % 3 AS INT) AS label_idx", "CAST(id % 3 = 1 AS INT) AS a",
+                                        "id % 7 / 7 AS b")
+    blocks = N.pack_blocks(rows, ["a", "b"])
+    assert blocks.n_blocks == 3
+    members = [N.Member(N.init_network([2, 4, 3], ["sigmoid", "linear"], [1.0, 1.0], seed), 12, 0.25) for seed in (1, 2)]
+    fits = [N.fit_networks(N.Blocks(blocks.rdd.repartition(parts), blocks.n_rows, blocks.n_blocks), members)
+            for parts in (1, 3, 8)]
+    for one, three, eight in zip(*fits):
+        assert np.allclose(one.network.flat(), three.network.flat(), rtol=0, atol=1e-9)
+        assert np.allclose(one.network.flat(), eight.network.flat(), rtol=0, atol=1e-9)
+        assert len(one.history) == 13 and one.history[-1] < one.history[0]
+
+
+def test_training_stops_by_epochs_without_improvement(spark):
+    rows = spark.range(200).selectExpr("id", "CAST(id % 2 AS INT) AS label_idx", "0 AS a")  # nothing to learn
+    member = N.Member(N.init_network([1, 2], ["softmax"], [1.0], 1), 500, 0.5)
+    fit, = N.fit_networks(N.pack_blocks(rows, ["a"]), [member], patience=4)
+    assert len(fit.history) == fit.best_epoch + 5 < 500
+    assert fit.history[fit.best_epoch] == min(fit.history)
