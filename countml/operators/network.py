@@ -13,12 +13,14 @@ Training works on blocks of about 2,000 rows that are packed once. What a block
 adds depends on its rows alone, never on the partition it lies in, and sums go
 to the driver through a tree, so they stay as small as the networks.
 
-* ``fit_networks`` sums exact gradients over all rows, once an epoch, for many
-  networks in the same pass; the driver holds the optimiser's state and stops
-  each network by its own validation error, epoch by epoch.
-* ``fit_dropout`` runs mini-batch steps inside every block from common weights
-  and averages weights and step sizes after each exchange. Random numbers are
-  drawn by (seed, exchange, block), so a retried task repeats itself.
+Every block runs mini-batch steps from common weights, and the driver averages
+weights and optimiser state over all blocks (iterative parameter mixing, McDonald
+et al., 2010). Random numbers are drawn by (seed or epoch, exchange, block), so a
+retried task repeats itself.
+
+* ``fit_networks`` trains many networks in the same passes over the rows, one pass
+  an epoch, and stops each by its own validation error, epoch by epoch.
+* ``fit_dropout`` trains a rectifier network with dropout by ADADELTA steps.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countml.constants import PATIENCE_EPOCHS, STEEP_SIGMOID_SLOPE
+from countml.constants import EPS, PATIENCE_EPOCHS, STEEP_SIGMOID_SLOPE
 from countml.sources.sinks import cut_lineage, ship_package
 
 ACTIVATIONS = ("sigmoid", "steep_sigmoid", "linear", "softmax", "relu")
@@ -409,72 +411,91 @@ class FitResult:
     history: list[float] = field(default_factory=list)  # validation error before every epoch
 
 
-def _gradient_sums(members: list[Member], shared, target: str):
-    """Per partition, for all members end to end: gradient sum, rows, validation error, validation rows."""
+def _adam_epoch(net: Network, state: np.ndarray, x: np.ndarray, y: np.ndarray, error_fn: str,
+                learning_rate: float, batch_size: int, rng: np.random.Generator) -> np.ndarray:
+    """One shuffled pass of mini-batch steps; ``state`` is weights, both moments and the number of steps."""
+    state = state.copy()
+    theta, first, second = state[:-1].reshape(3, -1)
+    cur = _views(net, theta)
+    order = rng.permutation(len(x))
+    for start in range(0, len(x), batch_size):
+        idx = order[start:start + batch_size]
+        g = _flat_grads(cur, gradients(cur, forward(cur, x[idx]), y[idx], error_fn))
+        state[-1] += 1
+        first += 0.1 * (g - first)
+        second += 0.001 * (g * g - second)
+        theta -= learning_rate * (first / (1 - 0.9 ** state[-1])) / (np.sqrt(second / (1 - 0.999 ** state[-1])) + 1e-8)
+    return state
+
+
+def _held_out_error(y: np.ndarray, outputs: np.ndarray, target: str) -> float:
+    """What early stopping watches: log loss of the outputs as probabilities, or squared error of codes."""
+    if target == "code":
+        return float(((y - outputs) ** 2).sum())
+    p = np.clip(outputs, EPS, 1.0)
+    return float(-np.log((p * y).sum(axis=1) / p.sum(axis=1)).sum())
+
+
+def _epoch(members: list[Member], shared, target: str, learning_rate: float, batch_size: int, epoch: int):
+    """Per partition, for all members end to end: states times rows, rows, validation error and rows."""
     def run(rows: Iterator) -> Iterator[np.ndarray]:
-        nets = [m.network.with_flat(theta) for m, theta in zip(members, shared.value)]
         total = None
         for row in rows:
             parts = []
-            for member, net in zip(members, nets):
+            for member, state in zip(members, shared.value):
+                net = member.network.with_flat(state[:len(state) // 3])
                 draw, x, y = _unpack(row, net, target)
                 held = draw < member.validation_share
-                own = ~held
-                error = error_signal(y[held], score(net, x[held]), member.error_fn)
-                n = int(own.sum())
-                grads = gradients(net, forward(net, x[own]), y[own], member.error_fn) if n else None
-                parts.append(_flat_grads(net, grads) * n if n else np.zeros(net.flat().size))
-                parts.append(np.array([n, (error * error).sum(), held.sum()], dtype=np.float64))
+                error = _held_out_error(y[held], score(net, x[held]), target)
+                n = len(x) - int(held.sum())
+                rng = np.random.default_rng([epoch, row["block"]])
+                parts.append(n * _adam_epoch(net, state, x[~held], y[~held], member.error_fn, learning_rate,
+                                             batch_size, rng))
+                parts.append(np.array([n, error, held.sum()], dtype=np.float64))
             total = np.concatenate(parts) if total is None else total + np.concatenate(parts)
         if total is not None:
             yield total
     return run
 
 
-def fit_networks(blocks: Blocks, members: list[Member], target: str = "onehot", learning_rate: float = 0.03,
-                 patience: int = PATIENCE_EPOCHS) -> list[FitResult]:
-    """Train all members by Adam steps on exact gradients, one pass over the rows an epoch.
+def fit_networks(blocks: Blocks, members: list[Member], target: str = "onehot", learning_rate: float = 0.005,
+                 batch_size: int = 32, patience: int = PATIENCE_EPOCHS) -> list[FitResult]:
+    """Train all members by Adam steps, with one pass over the rows an epoch.
 
     A member stops when its validation error has not improved for ``patience`` epochs, or after its
     last epoch; its best weights are kept. ``target`` is ``onehot`` or ``code`` (one output that
     regresses the class code).
     """
     sc = blocks.rdd.context
-    thetas = [m.network.flat() for m in members]
-    moments = [np.zeros((2, len(t))) for t in thetas]
-    best = [(math.inf, 0, t) for t in thetas]
+    states = [np.concatenate([m.network.flat(), np.zeros(2 * m.network.flat().size + 1)]) for m in members]
+    best = [(math.inf, 0, s) for s in states]
     history: list[list[float]] = [[] for _ in members]
     active, epoch = list(range(len(members))), 0
     while active:
-        shared = sc.broadcast([thetas[i] for i in active])
-        sums = blocks.rdd.mapPartitions(
-            _gradient_sums([members[i] for i in active], shared, target)).treeReduce(np.add)
+        shared = sc.broadcast([states[i] for i in active])
+        sums = blocks.rdd.mapPartitions(_epoch([members[i] for i in active], shared, target, learning_rate,
+                                               batch_size, epoch)).treeReduce(np.add)
         shared.destroy()
         going, at = [], 0
         for i in active:
-            size = len(thetas[i])
-            gradient, (n, error, n_held) = sums[at:at + size], sums[at + size:at + size + 3]
+            size = len(states[i])
+            state, (n, error, n_held) = sums[at:at + size], sums[at + size:at + size + 3]
             at += size + 3
             if not n:
                 raise ValueError("no training rows outside the validation share")
-            if n_held:
+            if n_held:  # the error of the weights that entered this epoch
                 history[i].append(error / n_held)
                 if history[i][-1] < best[i][0]:
-                    best[i] = (history[i][-1], epoch, thetas[i])
+                    best[i] = (history[i][-1], epoch, states[i])
             if epoch == members[i].max_epochs or (n_held and epoch - best[i][1] >= patience):
                 continue
-            gradient = gradient / n
-            first, second = moments[i]
-            first += 0.1 * (gradient - first)
-            second += 0.001 * (gradient * gradient - second)
-            thetas[i] = thetas[i] - learning_rate * (first / (1 - 0.9 ** (epoch + 1))) / (
-                np.sqrt(second / (1 - 0.999 ** (epoch + 1))) + 1e-8)
+            states[i] = state / n
             if not n_held:
-                best[i] = (math.inf, epoch + 1, thetas[i])
+                best[i] = (math.inf, epoch + 1, states[i])
             if n_held or epoch + 1 < members[i].max_epochs:
                 going.append(i)
         active, epoch = going, epoch + 1
-    return [FitResult(m.network.with_flat(b[2]), b[1], h) for m, b, h in zip(members, best, history)]
+    return [FitResult(m.network.with_flat(s[:len(s) // 3]), e, h) for m, (_, e, s), h in zip(members, best, history)]
 
 
 def _exchange(net: Network, shared, cfg: DropoutConfig, samples: int, seed: int, number: int):
