@@ -8,6 +8,8 @@ probability row already within [eps, 1 - eps]; ``y`` is the one-hot truth.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,3 +157,30 @@ def prior_loss(truth_df: DataFrame, classes: list[str], eps: float = EPS) -> Dat
                                share.alias("share"))
     ll = -F.sum(F.col("share") * F.log(F.greatest(F.col("share"), F.lit(eps)))).over(w)
     return with_share.withColumn("log_loss", ll).orderBy("pos").drop("pos")
+
+
+Normalizer = Callable[[list[str]], list[str]]
+
+
+def softmax_sql(cols: list[str]) -> list[str]:
+    """e^score over its row sum, as SQL text; the row maximum is taken off first, which changes nothing."""
+    top = f"greatest({', '.join(q(c) for c in cols)})"
+    powers = [f"exp({q(c)} - {top})" for c in cols]
+    return [f"{x} / {sum_sql(powers)}" for x in powers]
+
+
+NORMALIZERS: dict[str, Normalizer] = {"default": normalize_sql, "none": lambda cols: cols}
+
+
+def compare_normalizers(df: DataFrame, prob_cols: list[str], normalizers: dict[str, Normalizer],
+                        eps: float = EPS) -> DataFrame:
+    """``model, normalizer, n_rows, multiclass, cellwise`` of the same scores under each normaliser.
+
+    A normaliser turns the names of the score columns into SQL text for as many probabilities.
+    """
+    ways = [f"struct('{name}' AS normalizer, array({', '.join(f'CAST({x} AS DOUBLE)' for x in how(prob_cols))}) AS p)"
+            for name, how in normalizers.items()]
+    rows = df.select("model", "label_idx", F.expr(f"inline(array({', '.join(ways)}))"))
+    p = rows.select("model", "normalizer", "label_idx", *[F.col("p")[j].alias(c) for j, c in enumerate(prob_cols)])
+    return loss_report(p, prob_cols, ["model", "normalizer"], normalized=True, eps=eps).select(
+        "model", "normalizer", "n_rows", "multiclass", "cellwise")

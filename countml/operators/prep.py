@@ -97,3 +97,13 @@ def current_rows(preds: DataFrame, classes: list[str]) -> DataFrame:
 def current_truth_rows(preds: DataFrame, train: DataFrame, classes: list[str]) -> DataFrame:
     """Current prediction rows of truth ids, with ``label`` and ``label_idx``."""
     return current_rows(preds, classes).join(truth(train, classes), "id")
+
+
+def with_split(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """``rows`` with a column ``split``: what each (model, id) was to its model's fit.
+
+    'train' where any split row says so, else 'holdout' where one does, else null.
+    """
+    known = (by_id(splits.select("model", "id", F.col("split").alias("s"))).filter(F.col("s").isin("train", "holdout"))
+             .groupBy("id", "model").agg(F.max("s").alias("split")))  # 'train' is the larger word
+    return rows.join(known, ["id", "model"], "left")

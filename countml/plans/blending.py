@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countml.operators import ensemble
-from countml.operators.prep import current_rows, truth
+from countml.functions.probability import normalize
+from countml.operators import ensemble, exponents
+from countml.operators.losses import softmax_sql
+from countml.operators.prep import current_rows, current_truth_rows, truth, with_split
+from countml.sources.csv import write_csv
 from countml.sources.sinks import overwrite_partitions, run_dir, write_table
 from countml.sources.tables import load, template_classes, template_ids
 
@@ -137,3 +140,78 @@ def write_predictions(spark: SparkSession, data_dir: str, table: str | None = No
     path = table or f"{run_dir(spark, 'predictions_table')}/table"
     overwrite_partitions(norm, path, ["model"])
     return spark.read.parquet(path).select("model", "id", *classes)
+
+
+def complete_submission_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend every model's rows, however partial, into a CSV submission with all template ids.
+
+    An id gets the normalised sum of the normalised rows it has, or equal shares where it has none.
+    Writes ``submission`` (CSV with a header), ``missing_ids`` and ``class_mass``.
+    """
+    cur, classes = _current(spark, data_dir)
+    summed = ensemble.normalized(cur, classes).groupBy("id").agg(*[F.sum(c).alias(c) for c in classes])
+    blended = summed.select("id", *[c.alias(n) for c, n in zip(normalize(classes), classes)])
+    return _complete(spark, data_dir, blended, classes, out_dir or run_dir(spark, "complete_submission"))
+
+
+def _complete(spark: SparkSession, data_dir: str, blended: DataFrame, classes: list[str], out: str) -> DataFrame:
+    rows = write_table(template_ids(spark, data_dir).join(
+        blended.withColumn("_known", F.lit(True)), "id", "left"), f"{out}/blend")
+    write_table(rows.filter("_known IS NULL").select("id"), f"{out}/missing_ids")
+    write_csv(rows.select("id", *[F.coalesce(c, F.lit(1.0 / len(classes))).alias(c) for c in classes]),
+              f"{out}/submission")
+    schema = ", ".join(["id LONG", *(f"`{c}` DOUBLE" for c in classes)])
+    submission = spark.read.schema(schema).csv(f"{out}/submission", header=True, enforceSchema=False)
+    write_table(_class_mass_row(submission, classes), f"{out}/class_mass")
+    return submission
+
+
+def _search(spark: SparkSession, data_dir: str, models: list[str] | None, path: str):
+    """``(models, ids, exponents, loss, plain loss)`` over the ids that all the models held out."""
+    classes = template_classes(spark, data_dir)
+    rows = current_truth_rows(load(spark, data_dir, "train_predictions"), load(spark, data_dir, "train_counts"), classes)
+    splits = load(spark, data_dir, "model_splits")
+    if models is None:  # a held-out row counts whether or not its id has a truth
+        cur, _ = _current(spark, data_dir, "train_predictions")
+        models = ensemble.model_names(with_split(cur.select("id", "model"), splits).filter("split = 'holdout'"))
+    models = sorted(set(models))
+    if not models:
+        return [], 0, None, None, None
+    held = write_table(with_split(rows, splits).filter("split = 'holdout'"), f"{path}/held_out")
+    inputs = exponents.blend_inputs(held, classes, models, f"{path}/inputs")
+    return models, *exponents.best_exponents(inputs, len(models), len(classes))
+
+
+def _exponent_rows(spark: SparkSession, found: tuple) -> DataFrame:
+    models, n, best, loss, plain = found
+    return spark.createDataFrame(
+        [(m, None if best is None else float(best[i]), n, loss, plain) for i, m in enumerate(models)],
+        "model STRING, exponent DOUBLE, n_rows LONG, log_loss DOUBLE, plain_loss DOUBLE")
+
+
+def blend_exponent_search(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
+    """Each model's exponent in the product blend that loses least on ids all the models held out.
+
+    ``models`` defaults to all that held out any id. Without a common id, exponents and losses are null.
+    """
+    return _exponent_rows(spark, _search(spark, data_dir, models, run_dir(spark, "blend_exponent_search")))
+
+
+def tuned_blend_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend the test predictions with exponents chosen on held-out training ids, for every template id.
+
+    An id is blended from the models that predict it, and gets equal shares where none does. Without a
+    common held-out id, all exponents are 1. Writes ``exponents`` and the CSV ``submission``.
+    """
+    out = out_dir or run_dir(spark, "tuned_blend")
+    found = _search(spark, data_dir, None, out)
+    write_table(_exponent_rows(spark, found), f"{out}/exponents")
+    models, _, best, _, _ = found
+    cur, classes = _current(spark, data_dir)
+    weight = F.lit(0.0)
+    for i, model in enumerate(models):
+        weight = F.when(F.col("model") == model, 1.0 if best is None else float(best[i])).otherwise(weight)
+    logs = (ensemble.normalized(cur.filter(F.col("model").isin(models)), classes).withColumn("_e", weight)
+            .groupBy("id").agg(*[F.sum(F.col("_e") * F.ln(c)).alias(c) for c in classes]))
+    blended = logs.select("id", *[F.expr(f"{x} AS `{c}`") for x, c in zip(softmax_sql(classes), classes)])
+    return _complete(spark, data_dir, blended, classes, out)

@@ -14,7 +14,7 @@ from countml.constants import EPS
 from countml.functions.probability import (argmax_first, expr, indicator_sql, normalize_sql,
                                           signed_log_error_sql)
 from countml.operators import losses
-from countml.operators.prep import current_rows, current_truth_rows, truth
+from countml.operators.prep import current_rows, current_truth_rows, truth, with_split
 from countml.sources.tables import load, template_classes
 
 
@@ -130,3 +130,26 @@ def align_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or run_dir(spark, "align_by_id")
     write_table(cur.join(t, "id", "left_anti").select("model", "id"), f"{out}/without_truth")
     return cur.join(t, "id").select("model", "id", "label", *classes)
+
+
+def compare_normalizers(spark: SparkSession, data_dir: str,
+                        supplied: dict[str, losses.Normalizer] | None = None) -> DataFrame:
+    """Losses of each model's raw scores under the built-in normalisers and the supplied ones (softmax)."""
+    rows, classes = _scored_rows(spark, data_dir)
+    supplied = {"softmax": losses.softmax_sql} if supplied is None else supplied
+    return losses.compare_normalizers(rows, classes, losses.NORMALIZERS | supplied)
+
+
+def holdout_loss_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every loss variant per model, apart for the ids it was fitted on and the ids it held out.
+
+    Scored rows whose (model, id) stands in no split are written to ``without_split``.
+    """
+    from countml.sources.sinks import run_dir, write_table
+    rows, classes = _scored_rows(spark, data_dir)
+    out = out_dir or run_dir(spark, "holdout_loss_report")
+    rows = write_table(with_split(rows, load(spark, data_dir, "model_splits")), f"{out}/scored")
+    write_table(rows.filter("split IS NULL").select("model", "id"), f"{out}/without_split")
+    return losses.loss_report(rows.filter("split IS NOT NULL"), classes, ["model", "split"]).select(
+        "model", "split", "n_rows", "multiclass", "class_mean", "cellwise", "residual", "distance",
+        "signed_error_total")
