@@ -13,7 +13,6 @@ returned for it. A null key counts as the smallest integer; a null text is empty
 
 from __future__ import annotations
 
-import functools
 import io
 import os
 import uuid
@@ -126,9 +125,8 @@ class Encoder:
         return joined, out
 
 
-@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
-    """One encoder for each Python worker, so later tasks find the words of earlier ones."""
+    """An encoder for one task; Python workers live on between tasks and should not hold its words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
     return Encoder(Tokenizer.from_str(tokenizer_json))
