@@ -3,8 +3,10 @@ it, an unseen word by its longest known character n-grams.
 
 The model is learned from labelled texts. Words are runs of letters in lower
 case. ``fit`` counts words per language with Spark, derives n-gram counts from
-the word counts, and keeps the most frequent of both, so the model has a fixed
-bound. Scores of unseen words back off at every letter from four characters to
+the word counts, and keeps those of both that have the largest share in any
+language, so the model has a fixed bound and rare languages keep their words.
+What a language was never seen to use counts as ``PRIOR`` occurrences, over a
+vocabulary shared by all, so few texts give a language no advantage. Scores of unseen words back off at every letter from four characters to
 one. Ties go to the first language in alphabetical order. A null text, or one
 without a letter, is ``und`` with score 0, and so is every text when no
 labelled text was given.
@@ -25,6 +27,7 @@ from countml.sources.tables import load
 
 LONGEST = 4  # characters of the longest n-gram
 UNKNOWN = "und"
+PRIOR = 0.5  # occurrences that every word and n-gram has in every language beforehand
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,24 +46,34 @@ def _grams(chars: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _logs(counts: np.ndarray, totals: np.ndarray, distinct: int) -> np.ndarray:
+    """Smoothed log frequencies per language, of some out of ``distinct`` words or n-grams."""
+    return np.log((counts + PRIOR) / (totals + PRIOR * distinct))
+
+
 class LanguageModel:
     """Log frequencies per language of frequent words and n-grams."""
 
-    def __init__(self, languages: list[str], words: pd.DataFrame, max_grams: int) -> None:
-        """``words``: the word counts, one column per language, indexed by word."""
+    def __init__(self, languages: list[str], words: pd.DataFrame, totals: list[int], distinct: int,
+                 max_grams: int) -> None:
+        """``words``: the counts of the kept words, one column per language, indexed by word.
+
+        ``totals`` has the number of all words per language, kept or not, and ``distinct`` how many
+        different ones there are.
+        """
         self.languages = languages
         counts = words[languages].to_numpy(dtype=np.float64)
-        total = counts.sum(axis=0) + 1.0
         self.words = pa.array(words.index, pa.string())
-        self.word_scores = np.log((counts + 0.5) / total)
+        self.word_scores = _logs(counts, np.array(totals, dtype=np.float64), distinct)
         self.grams = []
         chars, zeros = _codes(list(words.index))
         owner = np.repeat(np.arange(len(zeros) - 1), np.diff(zeros)) if len(zeros) > 1 else np.zeros(0, np.int64)
         for n in range(1, LONGEST + 1):
             codes, place = np.unique(_grams(chars, n)[:len(owner)], return_inverse=True)
             sums = np.stack([np.bincount(place, counts[owner, i], len(codes)) for i in range(len(languages))], 1)
-            top = np.sort(np.argsort(-sums.sum(axis=1), kind="stable")[:max_grams])
-            self.grams.append((codes[top], np.log((sums[top] + 0.5) / (sums.sum(axis=0) + 1.0))))
+            total = sums.sum(axis=0)
+            top = np.sort(np.argsort(-(sums / np.maximum(total, 1.0)).max(axis=1), kind="stable")[:max_grams])
+            self.grams.append((codes[top], _logs(sums[top], total, len(codes))))
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """Scores of words outside the model: the mean over their letters of the longest known n-gram."""
@@ -100,28 +113,51 @@ class LanguageModel:
         return (pa.array(np.where(lettered, names, UNKNOWN), pa.string()), pa.array(np.where(lettered, share, 0.0)))
 
 
+def _even_share(sizes: list[int], most: int) -> float:
+    """The bound per group that leaves about ``most`` rows of all groups; small groups stay whole."""
+    left = float(most)
+    for i, size in enumerate(sorted(sizes)):
+        share = left / (len(sizes) - i)
+        if size > share:
+            return share
+        left -= size
+    return float(most)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_documents: int = 20_000,
         max_words: int = 50_000, max_grams: int = 50_000) -> LanguageModel | None:
     """Learn a model from labelled texts, or None when there are none.
 
-    At most about ``max_documents`` texts are read, chosen by a hash of the text, and ``max_words``
-    words and ``max_grams`` n-grams of each length are kept.
+    At most about ``max_documents`` texts are read, chosen by a hash of the text. Languages share
+    them evenly: one with fewer texts than its share is read whole, and none is left out.
+    ``max_words`` words and ``max_grams`` n-grams of each length are kept.
     """
+    folder = run_dir(labelled.sparkSession, "language")
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = min(1.0, max_documents / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+        (F.pmod(F.xxhash64(text_col), F.lit(1 << 40)) / (1 << 40)).alias("place"))
+    # texts without a letter teach nothing and must not stand for their language
+    rows = rows.filter(F.col("text").rlike(r"\p{L}"))
+    sizes = write_table(rows.groupBy("lang").agg(F.count("*").alias("size"), F.min("place").alias("first")),
+                        f"{folder}/languages")
+    share = _even_share([r[0] for r in sizes.select("size").collect()], max_documents)
+    sample = rows.join(F.broadcast(sizes), "lang").filter(
+        F.col("place") <= F.greatest(F.col("first"), F.lit(share) / F.col("size")))
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     counts = (sample.select("lang", F.explode(words).alias("word")).filter("word <> ''")
               .groupBy("word", "lang").agg(F.count("*").alias("n")))
-    counts = write_table(counts, f"{run_dir(labelled.sparkSession, 'language')}/words")
-    languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
-    if not languages:
+    counts = write_table(counts, f"{folder}/words")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    by_language = dict(sorted(totals.collect()))
+    if not by_language:
         return None
-    top = counts.groupBy("word").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "word").limit(max_words)
+    languages = list(by_language)
+    top = (counts.join(F.broadcast(totals), "lang").groupBy("word").agg(F.max(F.col("n") / F.col("total")).alias("share"))
+           .orderBy(F.desc("share"), "word").limit(max_words))
     table = counts.join(F.broadcast(top), "word").select("word", "lang", "n").toPandas()  # at most max_words words
     wide = table.pivot(index="word", columns="lang", values="n").reindex(columns=languages).fillna(0.0)
-    return LanguageModel(languages, wide.sort_index(), max_grams)
+    distinct = counts.select("word").distinct().count()
+    return LanguageModel(languages, wide.sort_index(), list(by_language.values()), distinct, max_grams)
 
 
 def identify(model: LanguageModel | None, spark: SparkSession, text: Column) -> Column:

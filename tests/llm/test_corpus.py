@@ -175,6 +175,21 @@ def test_language_by_words_and_backoff(spark):
     assert model.predict(pa.array([None, "", "12 !"]))[0].to_pylist() == ["und"] * 3
 
 
+def test_rare_languages_neither_win_nor_vanish(spark):
+    rng = random.Random(3)
+    # made-up languages: two common ones, one with a single short text, one with few texts
+    vocabulary = {lang: [sentence(rng, 1) + end for _ in range(300)] for lang, end in
+                  (("xa", "k"), ("xb", "m"), ("xc", "n"), ("xd", "p"))}
+    make = lambda lang, n: " ".join(rng.choices(vocabulary[lang], k=n))
+    rows = [(make(lang, n), lang) for lang, n, times in
+            (("xa", 40, 900), ("xb", 40, 900), ("xc", 3, 1), ("xd", 40, 12)) for _ in range(times)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), max_documents=200)
+    tests = [(make(lang, 20), lang) for lang in ("xa", "xb", "xd") for _ in range(50)]
+    found = model.predict(pa.array([t for t, _ in tests]))[0].to_pylist()
+    assert model.languages == ["xa", "xb", "xc", "xd"]
+    assert np.mean([f == lang for f, (_, lang) in zip(found, tests)]) > 0.97
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = ("card 4111111111111111, bad 4111111111111112, ip 10.0.0.1 and 300.1.1.1, born 1999-12-31 or 31.12.1999, "
