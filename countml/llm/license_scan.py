@@ -1,9 +1,12 @@
 """Licence scans: text compared to licence templates by Dice coefficient over word bigrams.
 
-Compared are the lines of a text and its paragraphs of several lines, as words in lower case
-without punctuation. Two sets of a and b bigrams cannot reach a Dice coefficient of t unless a/b
-lies between t / (2 - t) and (2 - t) / t, so every line is compared only to templates of about its
-own size. A text without words, or a null, matches nothing. Only functions of Spark SQL are used.
+A text counts as its words in lower case, without punctuation, line ends and comment marks, so a
+notice is found inside a longer sentence and across wrapped lines too. Two sets of a and b bigrams
+cannot reach a Dice coefficient of t unless a/b lies between t / (2 - t) and (2 - t) / t. So a
+template is only looked for in texts that share enough of its bigrams, in windows of about its own
+size that begin with one of them. A window is shorter than the template only where a line ends:
+"Apache License, Version 1.1" must not pass for version 2.0 by leaving out its end. A text without
+words, or a null, matches nothing. Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from countml.sources.tables import load
 
 LEAST_DICE = 0.8
+WORD = r"[\p{L}\p{N}]+"
 
 # Notices that licences ask for or that authors commonly use, by SPDX identifier.
 TEMPLATES = [
@@ -48,49 +52,88 @@ TEMPLATES = [
 
 def _bigrams(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted(set(zip(words, words[1:])))
+    return list(zip(words, words[1:]))
 
 
-def _pieces(text: Column) -> Column:
-    """Lines, and blocks between blank lines that have several lines."""
-    blocks = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda b: F.contains(F.trim(b), F.lit("\n")))
-    return F.array_distinct(F.concat(F.split(text, "\n"), blocks))
+def _hashes(grams: set[tuple[str, str]]) -> Column:
+    return F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted(grams)])
+
+
+def _windows(text: Column, x: Column, least: float) -> Column:
+    """For every bigram shared with the template ``x``, the best window that begins there, if one matches."""
+    grams, own, length = text["grams"], x["own"], x["length"]
+    needed = F.ceil(F.size(own) * least / (2 - least) - 1e-9).cast("int")
+    longest = F.ceil(length * (2 - least) / least).cast("int")
+
+    def stop(first: Column, last: Column) -> Column:
+        line_end = F.array_position(F.slice(text["line_ends"], last, F.greatest(first + length - last, F.lit(0))), True)
+        return F.when(line_end > 0, last + line_end.cast("int") - 1).otherwise(
+            F.least(F.greatest(last, first + length - 1), F.size(grams)))
+
+    def compared(first: Column, last: Column) -> Column:
+        part = F.slice(grams, first, last - first + 1)
+        return F.struct(F.size(F.array_intersect(part, own)).alias("shared"),
+                        (F.size(F.array_distinct(part)) + F.size(own)).alias("sizes"), last.alias("last"))
+
+    def best(hits: Column, first: Column, i: Column) -> Column:
+        ends = F.filter(F.slice(hits, i + needed, longest), lambda last: last - first < longest)
+        ends = F.array_distinct(F.transform(ends, lambda last: stop(first, last)))
+        found = F.transform(F.transform(ends, lambda last: compared(first, last)), lambda w: F.struct(
+            # by how much the window exceeds what it needs: a long notice beats a short one inside it
+            (2 * w["shared"] / least - w["sizes"]).alias("margin"), (-x["place"]).alias("place"),
+            (-first).alias("start"), w["last"].alias("last"), (2 * w["shared"] / w["sizes"]).alias("dice"),
+            x["license"].alias("license")))
+        return F.array_max(F.filter(found, lambda w: w["dice"] >= least))
+
+    hits = F.filter(F.transform(grams, lambda g, i: F.when(F.array_contains(own, g), i + 1)), lambda i: i.isNotNull())
+    return F.flatten(F.transform(F.array(hits), lambda h: F.filter(
+        F.transform(h, lambda first, i: best(h, first, i)), lambda w: w.isNotNull())))
+
+
+def _apart(windows: Column) -> Column:
+    """The best windows that share no word."""
+    return F.aggregate(F.sort_array(windows, asc=False), F.slice(windows, 1, 0), lambda kept, w: F.when(
+        F.exists(kept, lambda k: (-k["start"] <= w["last"] + 1) & (-w["start"] <= k["last"] + 1)), kept).otherwise(
+        F.concat(kept, F.array(w))))
 
 
 def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
-    """``id, license, dice, piece``: every line or paragraph that matches a template, with its best licence.
+    """``id, license, dice, piece``: every place in a text that matches a template, with its best licence.
 
-    Ties go to the template that is listed first.
+    ``piece`` is the notice as it stands in the text. Ties go to the template that is listed first.
     """
     known = [(name, _bigrams(text)) for name, text in (TEMPLATES if templates is None else templates)]
-    known = [(name, grams) for name, grams in known if grams]
-    sizes = [len(grams) for _, grams in known] or [0]
-
-    def matches(x: Column) -> Column:
-        size, out = F.size(x["grams"]), []
-        for place, (name, grams) in enumerate(known):
-            own = F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in grams])
-            close = size.between(len(grams) * least / (2 - least), len(grams) * (2 - least) / least)
-            dice = 2 * F.size(F.array_intersect(x["grams"], own)) / (size + len(grams))
-            out.append(F.struct(F.when(close, dice).otherwise(0.0).alias("dice"), F.lit(-place).alias("place"),
-                                F.lit(name).alias("license"), x["piece"].alias("piece")))
-        return F.array_max(F.array(*out))
+    every = _hashes({g for _, grams in known for g in grams}).cast("array<bigint>")
+    known = F.array(*[F.struct(F.lit(place).alias("place"), F.lit(name).alias("license"),
+                               _hashes(set(grams)).alias("own"), F.lit(len(grams)).alias("length"))
+                      for place, (name, grams) in enumerate(known) if grams]).cast(
+        "array<struct<place: int, license: string, own: array<bigint>, length: int>>")
+
+    def candidates(grams: Column) -> Column:
+        """The templates that share enough bigrams with the whole text."""
+        return F.flatten(F.transform(F.array(F.array_intersect(grams, every)), lambda g: F.filter(
+            known, lambda t: F.size(F.array_intersect(t["own"], g)) >= F.size(t["own"]) * least / (2 - least) - 1e-9)))
+
+    def notices(text: Column) -> Column:
+        found = _apart(F.flatten(F.transform(text["known"], lambda t: _windows(text, t, least))))
+        return F.transform(found, lambda w: F.struct(w["license"].alias("license"), w["dice"].alias("dice"), F.concat(
+            F.array_join(F.slice(text["parts"], -w["start"], w["last"] + w["start"] + 1), ""),
+            F.regexp_extract(F.get(text["parts"], w["last"]), WORD, 0)).alias("piece")))
 
     # each step works on the array of the step before, so nothing is computed twice
-    pieces = F.transform(_pieces(F.col(text_col)), lambda p: F.struct(
-        p.alias("piece"), F.regexp_extract_all(F.lower(p), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words")))
-    # repeated bigrams only make a set smaller, so the shortest template bounds the words from below
-    pieces = F.filter(pieces, lambda x: F.size(x["words"]) > max(1, min(sizes) * least / (2 - least)))
-    pieces = F.transform(pieces, lambda x: F.struct(x["piece"].alias("piece"), F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(x["words"]) - 1),
-        lambda i: F.xxhash64(F.get(x["words"], i - 1), F.get(x["words"], i)))).alias("grams")))
-    every = F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted({g for _, grams in known for g in grams})])
-    pieces = F.filter(pieces, lambda x: (F.size(x["grams"]) <= max(sizes) * (2 - least) / least)
-                      & F.arrays_overlap(x["grams"], every))
-    found = F.filter(F.transform(pieces, matches), lambda m: m["dice"] >= least) if known else F.array().cast(
-        "array<struct<dice: double, place: int, license: string, piece: string>>")
-    return documents.select(F.col(id_col), F.explode(found).alias("_m")).select(
+    text = F.transform(F.array(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))),
+                       lambda words: F.transform(words, lambda w: F.lower(w)))
+    text = F.transform(text, lambda words: F.transform(
+        F.slice(words, 2, F.size(words)), lambda w, i: F.xxhash64(F.get(words, i), w)))
+    text = F.transform(text, lambda grams: F.struct(grams.alias("grams"), candidates(grams).alias("known")))
+    text = F.transform(F.filter(text, lambda x: F.size(x["known"]) > 0), lambda x: F.struct(
+        x["grams"].alias("grams"), x["known"].alias("known"),  # parts: words with all that follows them
+        F.regexp_extract_all(F.col(text_col), F.lit(rf"{WORD}[^\p{{L}}\p{{N}}]*"), F.lit(0)).alias("parts")))
+    text = F.transform(text, lambda x: F.struct(
+        x["grams"].alias("grams"), x["known"].alias("known"), x["parts"].alias("parts"), F.transform(
+            F.slice(x["parts"], 2, F.size(x["parts"])), lambda p: F.contains(p, F.lit("\n"))).alias("line_ends")))
+    return documents.select(F.col(id_col), F.explode(F.flatten(F.transform(text, notices))).alias("_m")).select(
         id_col, "_m.license", "_m.dice", "_m.piece")
 
 

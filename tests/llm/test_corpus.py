@@ -219,6 +219,20 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (4, "BSD-3-Clause")}
 
 
+def test_license_notices_inside_longer_text(spark):
+    apache = "Licensed under the Apache License, Version 2.0"
+    mit = next(text for name, text in license_scan.TEMPLATES if name == "MIT" and len(text) > 100).split(" ")
+    wrapped = "\n".join(" * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9))
+    rows = [(1, f"This page has examples. {apache}. They were tried on two machines."),
+            (2, f"All the examples on this site are l{apache[1:]}."), (3, f"/*\n * Some tool\n *\n{wrapped}\n */\nint x;"),
+            (4, "It was licensed under the Apache License, Version 1.1 and later changed."),
+            (5, f"{apache}. The fonts are released under the MIT License.\nunder the MIT License\nand more"), (6, "")]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.piece) for r in got) == [
+        (1, "Apache-2.0", apache), (2, "Apache-2.0", f"l{apache[1:]}"), (3, "MIT", wrapped[3:-1]),
+        (5, "Apache-2.0", apache), (5, "MIT", "released under the MIT License"), (5, "MIT", "under the MIT License")]
+
+
 def test_url_rules(spark):
     urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/2", "http://b.com/fr", "http://com", None,
             "no scheme", "x://shop.net/es/3#y", "http://notexample.com/en/"]
