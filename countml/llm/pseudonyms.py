@@ -7,6 +7,11 @@ eight keyed rounds permutes the values within their format. So a card number sta
 number and a date a date, two different values never meet in one pseudonym, and equal values stay
 equal, across documents too. All other text is left as it is.
 
+Numbers often stand side by side, such as a card and its expiry date. So digits are read group by
+group, and a card is a run of groups with a valid check digit: a number that stands alone in any
+grouping, and next to other numbers one group or groups of at least four digits, of which the last
+may have three. Tables of small numbers would otherwise be full of cards by chance.
+
 Cards keep their first digit, phone numbers their country code and e-mail addresses their domain.
 A null text stays null. Only functions of Spark SQL are used.
 """
@@ -26,9 +31,13 @@ PATTERNS = {
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "international": r"(?<![\w+])\+\d{1,3}(?:(?:[ ()/-]{0,2}\d){6,12}|(?:\.?\d){6,12})(?!\w|[.-]\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
 }
+GROUP = r"(?<!\w)\d+(?!\w)"
+CARD = r"\d(?:[ -]?\d){12,18}"
+_CARD_GROUPS = r"^(\d{13,19}|\d{4,}([ -]\d{4,})*[ -]\d{3,})$"
+_COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 _FIRST_DAY, _DAYS, _PERIODS = "1901-01-01", 1461, 49  # periods of four years
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
@@ -71,7 +80,8 @@ def _kind(m: Column) -> Column:
     return (F.when(F.contains(m, F.lit("@")), "email").when(m.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(m.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})$"), "date")
             .when(m.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-            .when(m.rlike(r"^(\+\d{1,3}[ .-]?)?(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"), "phone").otherwise("card"))
+            .when(m.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$)"), "phone")
+            .when(m.rlike(f"^{CARD}$"), "card").otherwise("number"))
 
 
 def _numbers(x: Column) -> Column:
@@ -94,7 +104,8 @@ def _places(x: Column) -> Column:
         return F.struct(values.alias("v"), radices.alias("r"))
 
     ssn = (v[0] > 0) & (v[0] < 900) & (v[0] != 666) & (v[1] > 0) & (v[2] > 0)
-    inner, last = F.slice(v, 2, F.size(v) - 2), F.slice(v, F.size(v) - 9, F.lit(10))
+    country = F.length(F.regexp_extract(x["m"], _COUNTRY, 1))
+    inner, local = F.slice(v, 2, F.size(v) - 2), F.slice(v, country + 1, F.size(v))
     return (F.when(kind == "email", pair(v, F.transform(
         F.split(F.substring_index(x["m"], "@", 1), ""), lambda c: F.length(_alphabet(c)).cast("long"))))
         .when(kind == "ip", F.when(F.forall(v, lambda o: o < 256), pair(v, constant(256, 256, 256, 256))))
@@ -102,15 +113,15 @@ def _places(x: Column) -> Column:
             F.array(F.floor(v[0] / _DAYS), v[0] % _DAYS), constant(_PERIODS, _DAYS))))
         .when(kind == "ssn", F.when(ssn, pair(F.array(
             v[0] - F.when(v[0] > 666, 2).otherwise(1), v[1] - 1, v[2] - 1), constant(898, 99, 9999))))
-        .when(kind == "phone", pair(last, constant(*[10] * 10)))
-        .otherwise(F.when(_luhn(v) == 0, pair(inner, constant(*[10] * 19)))))
+        .when(kind == "phone", pair(local, constant(*[10] * 15)))
+        .when(kind == "card", F.when(_luhn(v) == 0, pair(inner, constant(*[10] * 19)))))
 
 
 def _digits(x: Column) -> Column:
     """All digits of a phone or card number, from the permuted ones."""
     v, new = x["v"], x["new"]
     unchecked = F.concat(F.slice(v, 1, 1), new, F.array(F.lit(0).cast("long")))
-    return F.when(x["kind"] == "phone", F.concat(F.slice(v, F.lit(1), F.size(v) - 10), new)).when(
+    return F.when(x["kind"] == "phone", F.concat(F.slice(v, F.lit(1), F.size(v) - F.size(new)), new)).when(
         x["kind"] == "card", F.concat(F.slice(v, 1, 1), new, F.array(F.pmod(10 - _luhn(unchecked), F.lit(10)))))
 
 
@@ -150,24 +161,79 @@ def pseudonyms(found: Column, key: str = KEY) -> Column:
     return F.transform(rows, _written)
 
 
+def _join_cards(found: Column, gaps: Column) -> Column:
+    """``m, gap``: the found values, each with the text before it, after joining the groups of cards."""
+    rows = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
+
+    def runs(rows: Column) -> Column:
+        """For every group of digits the most likely card that begins there, or null."""
+        links = F.transform(rows, lambda x: F.concat(F.when(x["gap"].isin(" ", "-"), x["gap"]).otherwise("|"), x["m"]))
+
+        def card(x: Column, i: Column) -> Column:
+            ends = F.sequence(i + 1, F.least(i + 19, F.size(rows)))
+            texts = F.transform(ends, lambda end: F.struct(end.alias("end"), F.substring(
+                F.array_join(F.slice(links, i + 1, end - i), ""), F.lit(2), F.lit(1 << 20)).alias("m")))
+            alone = lambda end: ~F.coalesce(F.get(links, end), F.lit("|")).rlike(r"^[ -]\d") & (
+                F.get(links, i).startswith("|") | (i == 0))
+            valid = F.filter(texts, lambda t: t["m"].rlike(f"^{CARD}$") & (
+                t["m"].rlike(_CARD_GROUPS) | alone(t["end"])) & (_luhn(_longs(t["m"])) == 0))
+            size = lambda t: F.size(_longs(t["m"]))
+            return F.when(x["m"].rlike(r"^\d+$"), F.array_max(F.transform(valid, lambda t: F.struct(
+                F.struct((t["end"] == i + 1).alias("whole"), (size(t) == 16).alias("usual"), size(t).alias("n")).alias("rank"),
+                (i + 1).alias("start"), t["end"].alias("end"), t["m"].alias("m")))))
+
+        return F.transform(rows, card)
+
+    def chosen(runs: Column) -> Column:
+        """The cards from left to right, each with the place after the card before it."""
+        none = F.transform(F.slice(runs, 1, 0), lambda c: F.struct(
+            F.lit(1).alias("after"), c["start"].alias("start"), c["end"].alias("end"), c["m"].alias("m")))
+        return F.aggregate(
+            F.filter(runs, lambda c: c.isNotNull()), F.struct(F.lit(1).alias("next"), none.alias("cards")),
+            lambda s, c: F.when((c["start"] < s["next"]) | F.exists(
+                F.slice(runs, c["start"] + 1, c["end"] - c["start"]),
+                lambda other: F.coalesce(other["rank"] > c["rank"], F.lit(False))), s).otherwise(F.struct(
+                    (c["end"] + 1).alias("next"), F.concat(s["cards"], F.array(F.struct(
+                        s["next"].alias("after"), c["start"].alias("start"), c["end"].alias("end"),
+                        c["m"].alias("m")))).alias("cards"))))
+
+    def joined(x: Column) -> Column:
+        before = F.transform(x["c"]["cards"], lambda c: F.concat(
+            F.slice(x["rows"], c["after"], c["start"] - c["after"]),
+            F.array(F.struct(c["m"].alias("m"), F.get(x["rows"], c["start"] - 1)["gap"].alias("gap")))))
+        return F.concat(F.flatten(before), F.slice(x["rows"], x["c"]["next"], F.size(x["rows"])))
+
+    # each step works on the array of the step before, so nothing is computed twice
+    steps = F.transform(F.array(rows), lambda rows: F.struct(rows.alias("rows"), runs(rows).alias("runs")))
+    steps = F.transform(steps, lambda x: F.struct(x["rows"].alias("rows"), chosen(x["runs"]).alias("c")))
+    return F.flatten(F.transform(steps, joined))
+
+
 def pseudonymise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str = KEY) -> DataFrame:
     """``id, n_replaced, text`` for every row, with all personal data in the text replaced."""
     # most texts lack an @ or digits, and then need not be searched for what has them
     numbers = rf"(?=[\d+(])(?:{'|'.join(p for kind, p in PATTERNS.items() if kind != 'email')})"
-    pattern = f"{PATTERNS['email']}|{numbers}"
-    text = F.col(text_col)
+    pattern, text = f"{PATTERNS['email']}|{numbers}", F.col(text_col)
+    grouped = f"{pattern}|{GROUP}"  # only texts with enough digits for a card are read by groups
+    has_card = text.rlike(CARD)
+
+    def find(what: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(what), F.lit(0))
+
     parts = documents.select(
-        F.col(id_col), text.alias("_text"),
-        F.when(F.contains(text, F.lit("@")), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-        .when(text.rlike("[0-9]"), F.regexp_extract_all(text, F.lit(numbers), F.lit(0)))
-        .otherwise(F.array().cast("array<string>")).alias("_found"))
-    parts = parts.withColumn("_new", pseudonyms(F.col("_found"), key))
-    gaps = parts.withColumn("_gaps", F.when(F.size("_found") > 0, F.split("_text", pattern, -1)))
-    rest = F.transform("_new", lambda m, i: F.concat(m, F.element_at("_gaps", (i + 2).cast("int"))))
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"]))
-    return gaps.select(
-        id_col, F.when(F.col("_text").isNotNull(), changed).otherwise(0).alias("n_replaced"),
-        F.when(F.size("_found") > 0, F.concat(F.element_at("_gaps", 1), F.array_join(rest, "")))
+        F.col(id_col), text.alias("_text"), has_card.alias("_has_card"),
+        F.when(has_card, find(grouped)).when(F.contains(text, F.lit("@")), find(pattern))
+        .when(text.rlike("[0-9]"), find(numbers)).otherwise(F.array().cast("array<string>")).alias("_found"))
+    parts = parts.withColumn("_gaps", F.when(F.size("_found") > 0, F.when(
+        F.col("_has_card"), F.split("_text", grouped, -1)).otherwise(F.split("_text", pattern, -1))))
+    parts = parts.withColumn("_rows", F.when(F.col("_has_card"), _join_cards(F.col("_found"), F.col("_gaps"))).otherwise(
+        F.zip_with("_found", F.slice("_gaps", 1, F.size("_found")), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))))
+    parts = parts.withColumn("_new", pseudonyms(F.col("_rows.m"), key))
+    changed = F.size(F.filter(F.zip_with("_rows", "_new", lambda x, new: x["m"] != new), lambda c: c))
+    rest = F.zip_with("_rows", "_new", lambda x, new: F.concat(x["gap"], new))
+    return parts.select(
+        id_col, F.when(F.size("_found") > 0, changed).otherwise(0).alias("n_replaced"),
+        F.when(F.size("_found") > 0, F.concat(F.array_join(rest, ""), F.element_at("_gaps", -1)))
         .otherwise(F.col("_text")).alias("text"))
 
 

@@ -205,6 +205,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[2].text.split()[1] in got[1].text
 
 
+def test_numbers_side_by_side_and_international_phones(spark):
+    # made-up personal data
+    hidden = [("4111111111111111", " 123"), ("4111111111111111", " 05/27"), ("4111 1111 1111 1111", " 05/27"),
+              ("4111111111111111", " 10.0.0.1"), ("+33 6 12 34 56 78", ""), ("+49 30 12345678", " 7"), ("+34.612.345.678", "")]
+    rows = [(i, f"12 {value}{after} end") for i, (value, after) in enumerate(hidden)]
+    rows += [(90, "4111111111111112 123"), (91, "10 20 30 40 50 60 70 80 90 11 21 31"), (92, "378282246310005 4111111111111111")]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, (value, after) in enumerate(hidden):
+        assert value not in got[i].text and got[i].text[:3] == "12 " and got[i].n_replaced == 1 + (i == 3)
+        if i not in (3, 5):
+            assert got[i].text.endswith(f"{after} end") and len(got[i].text) == len(rows[i][1])
+    assert "10.0.0.1" not in got[3].text and len({got[i].text.split()[1] for i in (0, 1, 3)}) == 1
+    assert got[4].text.startswith("12 +33 ") and got[5].text.startswith("12 +49 ")
+    assert [got[i].n_replaced for i in (90, 91, 92)] == [0, 0, 2]
+
+
 def test_feistel_is_a_permutation(spark):
     rows = spark.range(898 * 9).select(F.expr("array(id DIV 9, id % 9)").alias("v"))
     new = rows.select(pseudonyms.feistel(F.col("v"), F.expr("array(898L, 9L)"), "k").alias("p"))
