@@ -2,13 +2,13 @@
 
 A store is a folder. ``ids-*.bin`` shards hold the raw little-endian ids of documents in ascending
 key order (two bytes per id when the vocabulary allows it, else four), then the documents' offsets
-and a trailer. ``index-*.npz`` parts map a key to its shard and place: a multi-level minimal perfect
-hash gives every key its own slot, and the slot's stored fingerprint tells foreign keys apart, so a
-lookup reads a constant number of values.
+and a trailer. ``index-*.npz`` parts map a key to its places: a multi-level minimal perfect hash
+gives every key its own slot, and the slot's stored fingerprint tells foreign keys apart, so a lookup
+reads a constant number of values for every shard that holds the key.
 
 Tasks give their files names of their own and a file counts only once its task has succeeded, so
-retried or duplicated tasks do no harm. Rows that repeat a key lie next to each other and are all
-returned for it. A null key counts as the smallest integer; a null text is empty.
+retried or duplicated tasks do no harm. Rows that repeat a key follow each other in the order of
+their texts' hashes, over as many tasks and shards as they need, and are all returned for it. A null key counts as the smallest integer; a null text is empty.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from countml.llm.shingles import constants, mix, slices
 from countml.sources.sinks import run_dir, ship_package, write_table
 from countml.sources.tables import load
 
-SHARD_IDS = 16_000_000  # ids after which a new shard begins, at the next key
+SHARD_IDS = 16_000_000  # ids after which a new shard begins
 PART_KEYS = 100_000  # keys of an index part, on average
 END = 0  # id that closes every document
 NULL_KEY = -(2**63)
@@ -145,6 +146,7 @@ def _shard_writer(folder: str, tokenizer_json: str):
         encoder = _encoder(tokenizer_json)
         wide = encoder.tokenizer.get_vocab_size() > 1 << 16
         keys, ids, lengths, number = [], [], [], 0
+        task = TaskContext.get().partitionId()
 
         def close() -> pa.RecordBatch:
             nonlocal keys, ids, lengths, number
@@ -152,8 +154,9 @@ def _shard_writer(folder: str, tokenizer_json: str):
             name = _shard(folder, ids, lengths, wide)
             out = pa.RecordBatch.from_arrays(
                 [pa.array(own), pa.array([name] * len(own), pa.string()), pa.array(np.arange(len(own))),
-                 pa.array(np.concatenate(lengths)), pa.array(np.full(len(own), number))],
-                names=["key", "shard", "place", "n", "number"])
+                 pa.array(np.concatenate(lengths)), pa.array(np.full(len(own), task, dtype=np.int32)),
+                 pa.array(np.full(len(own), number))],
+                names=["key", "shard", "place", "n", "task", "number"])
             keys, ids, lengths, number = [], [], [], number + 1
             return out
 
@@ -161,7 +164,7 @@ def _shard_writer(folder: str, tokenizer_json: str):
             for place in slices(batch.column(1)):
                 part = batch.slice(*place)
                 own = part.column(0).to_numpy(zero_copy_only=False)
-                if keys and sum(map(len, ids)) > SHARD_IDS and keys[-1][-1] != own[0]:
+                if sum(map(len, ids)) > SHARD_IDS:
                     yield close()
                 found, counts = encoder.encode(part.column(1))
                 ended = np.full(len(found) + len(own), END, dtype="<u4" if wide else "<u2")
@@ -208,15 +211,19 @@ def _marks(keys: np.ndarray) -> np.ndarray:
 def _index_builder(folder: str):
     def build(group: tuple, rows: pa.Table) -> pa.Table:
         keys = rows.column("key").to_numpy().view(np.uint64)
-        levels = perfect_hash(keys)
+        distinct = np.unique(keys)  # a key has a row for each shard that holds it
+        levels = perfect_hash(distinct)
         slots = _slots(keys, levels)
+        marks = np.empty(len(distinct), dtype=np.uint32)
+        marks[slots] = _marks(keys)
         shards, codes = np.unique(np.array(rows.column("shard").to_pylist(), dtype=str), return_inverse=True)
-        columns = {"marks": _marks(keys), "shard": codes.astype(np.int32),
+        columns = {"shard": codes.astype(np.int32),
                    "place": rows.column("place").to_numpy(), "copies": rows.column("copies").to_numpy()}
         out = io.BytesIO()
         np.savez(out, shards=shards, sizes=np.array([len(b) for b in levels]),
-                 bits=np.packbits(np.concatenate(levels)),
-                 **{name: values[np.argsort(slots)] for name, values in columns.items()})
+                 bits=np.packbits(np.concatenate(levels)), marks=marks,
+                 ends=np.cumsum(np.bincount(slots, minlength=len(distinct))),
+                 **{name: values[np.argsort(slots, kind="stable")] for name, values in columns.items()})
         name = f"index-{group[0].as_py()}-{uuid.uuid4().hex}.npz"
         _write(f"{folder}/{name}", [out.getvalue()])
         return pa.table({"part": pa.array([group[0].as_py()], pa.int64()), "file": pa.array([name])})
@@ -232,9 +239,12 @@ def _finder(folder: str):
         slots = _slots(keys, np.split(bits, np.cumsum(sizes)[:-1]))
         known = slots >= 0
         known[known] = stored["marks"][slots[known]] == _marks(keys[known])
-        slots = slots[known]
-        return pa.table({"key": keys[known].view(np.int64), "shard": stored["shards"][stored["shard"][slots]].tolist(),
-                         "place": stored["place"][slots], "copies": stored["copies"][slots]},
+        ends = np.concatenate([[0], stored["ends"]])
+        starts, counts = ends[slots[known]], np.diff(ends)[slots[known]]
+        rows = _spread(starts, counts)
+        return pa.table({"key": np.repeat(keys[known].view(np.int64), counts),
+                         "shard": stored["shards"][stored["shard"][rows]].tolist(),
+                         "place": stored["place"][rows], "copies": stored["copies"][rows]},
                         schema=pa.schema([("key", pa.int64()), ("shard", pa.string()), ("place", pa.int64()),
                                           ("copies", pa.int64())]))
     return find
@@ -291,17 +301,17 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, id_col:
     keyed = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_KEY)).alias("key"),
                              F.col(text_col).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartitionByRange(2 * parts, "key").sortWithinPartitions("key", F.xxhash64("text"))
+    order = ["key", F.xxhash64("text")]  # one key may have a large share of the rows
+    ordered = keyed.repartitionByRange(2 * parts, *order).sortWithinPartitions(*order)
     places = write_table(ordered.mapInArrow(
-        _shard_writer(folder, tokenizer_json), "key long, shard string, place long, n long, number long"),
+        _shard_writer(folder, tokenizer_json), "key long, shard string, place long, n long, task int, number long"),
         f"{folder}/places")
-    sums = places.groupBy("shard").agg(F.min("key").alias("first"), F.min("number").alias("number"),
+    sums = places.groupBy("shard").agg(F.min("task").alias("task"), F.min("number").alias("number"),
                                        F.sum("n").alias("n"))
-    before = Window.orderBy("first", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
+    before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     shards = write_table(sums.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")),
                          f"{folder}/shards")
-    keys = places.groupBy("key").agg(F.min_by("shard", "place").alias("shard"), F.min("place").alias("place"),
-                                     F.count("*").alias("copies"))
+    keys = places.groupBy("key", "shard").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     n_parts = max(1, places.count() // PART_KEYS)
     index = write_table(
         keys.withColumn("part", _part(F.col("key"), n_parts)).groupBy("part")

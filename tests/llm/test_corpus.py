@@ -153,6 +153,23 @@ def test_tokens_round_trip(spark, docs, texts):
         start += len(ids)
 
 
+def test_rows_of_one_key_are_spread_over_shards(spark, tmp_path):
+    from tokenizers import Tokenizer
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rng = random.Random(4)
+    rows = [(None if i % 3 else i, sentence(rng, 20)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    store = token_store.write_tokens(table, path, str(tmp_path))
+    places = spark.read.parquet(f"{tmp_path}/places").filter(F.col("key") == token_store.NULL_KEY)
+    assert places.groupBy("shard").count().agg(F.max("count")).first()[0] < 200  # of 400
+    got = sorted(store.get(table.select(F.col("doc_id").alias("key"))).collect(), key=lambda r: r.start)
+    ends = np.cumsum([r.n_tokens for r in got])
+    assert [r.start for r in got] == [0, *ends[:-1]] and [r.key for r in got] == [None] * 400 + list(range(0, 600, 3))
+    tokenizer = Tokenizer.from_file(path)
+    want = [(key, np.array([*tokenizer.encode(t).ids, 0], dtype="<u4").tobytes()) for key, t in rows]
+    assert sorted(map(str, want)) == sorted(str((r.key, bytes(r.ids))) for r in got)
+
+
 def test_words_are_encoded_as_in_their_text():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
