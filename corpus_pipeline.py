@@ -22,11 +22,14 @@ from countml.sources.tables import load
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Fill in missing languages, and drop documents in which none can be told: null texts and texts
+    without a letter."""
     model = fit(docs)
     if model is None:  # no labelled document to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(identify(model, spark, F.col("text"))["lang_pred"] != UNKNOWN)
+    found = docs.withColumn("lang_pred", identify(model, spark, F.col("text"))["lang_pred"])
+    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

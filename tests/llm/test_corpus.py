@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from countml.llm import (decontamination, fingerprints, language, license_scan, near_duplicates, pseudonyms,
                          repeated_passages, source_mix, token_store, url_filter)
 
@@ -207,6 +208,15 @@ def test_rare_languages_neither_win_nor_vanish(spark):
     assert np.mean([f == lang for f, (_, lang) in zip(found, tests)]) > 0.97
 
 
+def test_pipeline_fills_missing_languages(spark):
+    # made-up texts in two languages, one of them without its label
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "die Katze und der Hund", None),
+            (4, "12 !", None), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, docs, "")
+    assert got.columns == docs.columns and {(r.doc_id, r.lang) for r in got.collect()} == {(1, "en"), (2, "de"), (3, "de")}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = ("card 4111111111111111, bad 4111111111111112, ip 10.0.0.1 and 300.1.1.1, born 1999-12-31 or 31.12.1999, "
