@@ -18,6 +18,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ class Encoder:
     has the same ids. They are kept for later texts, for ``KEPT`` words at a time.
     """
 
-    KEPT = 300_000
+    KEPT = 200_000
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -126,8 +127,9 @@ class Encoder:
         return joined, out
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
-    """An encoder for one task; Python workers live on between tasks and should not hold its words."""
+    """The worker's encoder. It is kept between tasks, as every new one leaves memory behind."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
     return Encoder(Tokenizer.from_str(tokenizer_json))
