@@ -109,8 +109,12 @@ class ToxicityNetwork:
 
     def _vectors(self, features: tuple) -> np.ndarray:
         whole, grams, offsets = features
-        sums = np.add.reduceat(self.weights["grams"][grams], offsets[:-1], axis=0)
-        return self.weights["words"][whole] + sums / np.diff(offsets)[:, None]
+        out = self.weights["words"][whole]
+        for at in range(0, len(out), 8192):  # the vectors of all n-grams at once would need much memory
+            ends = offsets[at:at + 8193]
+            sums = np.add.reduceat(self.weights["grams"][grams[ends[0]:ends[-1]]], ends[:-1] - ends[0], axis=0)
+            out[at:at + 8192] += sums / np.diff(ends).astype(out.dtype)[:, None]
+        return out
 
     def _gates(self, vectors: np.ndarray) -> np.ndarray:
         """What each distinct word adds to the gates of both directions; the last row is for padding."""
