@@ -175,7 +175,7 @@ def identify(model: LanguageModel | None, spark: SparkSession, text: Column) ->
             [pa.concat_arrays([p[i] for p in parts]) if parts else pa.array([], kinds[i]) for i in range(2)],
             names=["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the prediction would make it twice
 
 
 def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
