@@ -27,9 +27,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = fit(docs)
     if model is None:  # no labelled document to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("lang_pred", identify(model, spark, F.col("text"))["lang_pred"])
-    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # whatever the columns are called, they lie within one and cannot clash with the prediction
+    found = docs.select(F.struct("*").alias("row"), identify(model, spark, F.col("text"))["lang_pred"].alias("found"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"lang": F.coalesce(F.col("row")["lang"], "found")}
+    return found.filter(F.col("found") != UNKNOWN).select(*[x.alias(c) for c, x in columns.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,14 +45,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that contain an item of the benchmark table."""
     found = contained_items(docs, load(spark, data_dir, "benchmark")).select("row_key").distinct()
     found = write_table(found, f"{run_dir(spark, 'decontamination')}/dropped")
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_anti")
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["row_key"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that every source comes near its target weight."""
-    mixed = mix_sources(docs)
+    plain = [c if c in ("doc_id", "source", "text") else f"other_{i}" for i, c in enumerate(docs.columns)]
+    mixed = mix_sources(docs.toDF(*plain))
     times = F.when(F.col("mix.size") > 0, F.round(F.col("mix.taken") / F.col("mix.size"))).otherwise(0).cast("int")
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(True), times))).select(docs.columns)
+    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(True), times))).select(plain).toDF(*docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
