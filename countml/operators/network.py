@@ -26,7 +26,7 @@ retried task repeats itself.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -130,8 +130,18 @@ def score(net: Network, x: np.ndarray) -> np.ndarray:
     return forward(net, x)[-1]
 
 
-def error_signal(y: np.ndarray, p: np.ndarray, kind: str) -> np.ndarray:
-    """Output error: ``diff`` is y - p; ``signed_log`` is sign(y-p) ln(1 + |y-p|)."""
+# How far outputs lie from what is wanted, by name or as a function of arrays (wanted, outputs), one row
+# per example. A function is sent to the tasks, so it must not hold on to a session or a table.
+ErrorFunction = str | Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def error_signal(y: np.ndarray, p: np.ndarray, kind: ErrorFunction) -> np.ndarray:
+    """Output error: ``diff`` is y - p; ``signed_log`` is sign(y-p) ln(1 + |y-p|); a function is called."""
+    if callable(kind):
+        error = np.asarray(kind(y, p), dtype=np.float64)
+        if error.shape != p.shape:
+            raise ValueError(f"the error function turned outputs of shape {p.shape} into errors of shape {error.shape}")
+        return error
     d = y - p
     if kind == "diff":
         return d
@@ -140,12 +150,12 @@ def error_signal(y: np.ndarray, p: np.ndarray, kind: str) -> np.ndarray:
     raise ValueError(f"unknown error function {kind!r}")
 
 
-def gradients(net: Network, outs: list[np.ndarray], y: np.ndarray, kind: str) -> list[tuple]:
+def gradients(net: Network, outs: list[np.ndarray], y: np.ndarray, kind: ErrorFunction) -> list[tuple]:
     """Gradients of the loss whose output error is ``error_signal`` (per mini-batch mean)."""
     p = outs[-1]
     last = net.layers[-1]
     if last.activation == "softmax":
-        delta = p - y  # cross-entropy through softmax
+        delta = -error_signal(y, p, kind)  # with y - p, the gradient of cross-entropy
     else:
         delta = -error_signal(y, p, kind) * _dact(p, last.activation, last.slope)
     n = y.shape[0]
@@ -401,7 +411,7 @@ class Member:
     network: Network
     max_epochs: int
     validation_share: float = 0.0  # of ids; 0 trains on all rows for all epochs
-    error_fn: str = "diff"
+    error_fn: ErrorFunction = "diff"
 
 
 @dataclass
@@ -411,7 +421,7 @@ class FitResult:
     history: list[float] = field(default_factory=list)  # validation error before every epoch
 
 
-def _adam_epoch(net: Network, state: np.ndarray, x: np.ndarray, y: np.ndarray, error_fn: str,
+def _adam_epoch(net: Network, state: np.ndarray, x: np.ndarray, y: np.ndarray, error_fn: ErrorFunction,
                 learning_rate: float, batch_size: int, rng: np.random.Generator) -> np.ndarray:
     """One shuffled pass of mini-batch steps; ``state`` is weights, both moments and the number of steps."""
     state = state.copy()

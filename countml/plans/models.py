@@ -10,6 +10,7 @@ distinct clean row.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from countml.operators import losses
 from countml.operators.featurize import Pca, Tfidf
 from countml.operators.models import Forest, KernelSvm, Softmax
 from countml.operators.prep import clean_count_rows, labelled_rows
+from countml.operators.stages import softmax_pipeline
 from countml.sources.sinks import cut_lineage, run_dir, write_table
 from countml.sources.tables import feature_columns, load, template_classes, template_ids
+from countml.streaming.jobs import ClassifierStream, table_stream
 
 
 class Inputs:
@@ -176,3 +179,35 @@ def softmax_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     _report_training_loss(inp, model, tf, out)
     pred = model.predict(tf(inp.test), inp.classes, ["id"])
     return write_table(per_template_id(spark, data_dir, pred, inp.classes), f"{out}/submission")
+
+
+# -- saved classifiers --------------------------------------------------------
+
+
+def save_classifier(spark: SparkSession, data_dir: str, path: str) -> PipelineModel | None:
+    """Fit a softmax classifier with its whole feature chain and save both at ``path``, a new folder.
+
+    Returns the fitted pipeline, or None without saving anything if no labelled row is usable.
+    """
+    inp = Inputs(spark, data_dir)
+    if inp.train.isEmpty():
+        return None
+    model = softmax_pipeline(inp.features, inp.classes).fit(inp.train)
+    model.save(path)
+    return model
+
+
+def reuse_saved_classifier(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Fit and save a classifier, load it in a session of its own, and score test rows as they arrive.
+
+    Class probabilities of test ids with exactly one distinct clean count row.
+    """
+    out = run_dir(spark, "reuse_saved_classifier")
+    if save_classifier(spark, data_dir, f"{out}/model") is None:
+        classes = template_classes(spark, data_dir)
+        return spark.createDataFrame([], "id long, " + ", ".join(f"`{c}` double" for c in classes))
+    later = spark.newSession()
+    features = feature_columns(load(later, data_dir, "test_counts"))
+    scores = ClassifierStream(later, f"{out}/stream", PipelineModel.load(f"{out}/model"), features)
+    scores.run(table_stream(later, data_dir, "test_counts", files_per_batch))
+    return write_table(scores.result(), f"{out}/scores")

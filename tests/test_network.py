@@ -103,3 +103,14 @@ def test_training_stops_by_epochs_without_improvement(spark):
     fit, = N.fit_networks(N.pack_blocks(rows, ["a"]), [member], patience=4)
     assert len(fit.history) == fit.best_epoch + 5 < 500
     assert fit.history[fit.best_epoch] == min(fit.history)
+
+
+def test_an_error_function_of_the_caller(spark, sf0001):
+    from countml.plans.networks import compare_error_functions
+    found = {(r["error_fn"], r["split"]): r for r in compare_error_functions(spark, sf0001, lambda y, p: y - p).collect()}
+    assert len(found) == 6
+    for split in ("train", "validation"):
+        assert found["supplied", split][2:] == found["diff", split][2:]  # the same function gives the same losses
+        assert found["signed_log", split]["multiclass"] != found["diff", split]["multiclass"]
+    with pytest.raises(ValueError, match="shape"):
+        N.error_signal(np.ones((3, 2)), np.ones((3, 2)), lambda y, p: (y - p).sum(axis=1))
