@@ -20,6 +20,8 @@ retried task repeats itself.
 
 * ``fit_networks`` trains many networks in the same passes over the rows, one pass
   an epoch, and stops each by its own validation error, epoch by epoch.
+* ``fit_exact`` trains one network by second-order steps on exact sums over all rows, so
+  large tables need no more passes than small ones.
 * ``fit_dropout`` trains a rectifier network with dropout by ADADELTA steps.
 """
 
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countml.constants import EPS, PATIENCE_EPOCHS, STEEP_SIGMOID_SLOPE
+from countml.operators.solver import minimise, summed
 from countml.sources.sinks import cut_lineage, ship_package
 
 ACTIVATIONS = ("sigmoid", "steep_sigmoid", "linear", "softmax", "relu")
@@ -508,6 +511,50 @@ def fit_networks(blocks: Blocks, members: list[Member], target: str = "onehot",
     return [FitResult(m.network.with_flat(s[:len(s) // 3]), e, h) for m, (_, e, s), h in zip(members, best, history)]
 
 
+def _squares(difference: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """Half the squares and their slopes; differences well beyond ``width`` weigh less and less."""
+    if math.isinf(width):
+        return 0.5 * difference ** 2, difference
+    relative = (difference / width) ** 2
+    return 0.5 * width ** 2 * np.log1p(relative), difference / (1 + relative)
+
+
+def fit_exact(blocks: Blocks, member: Member, target: str = "onehot", widths: tuple[float, ...] = (math.inf,),
+              patience: int = 20, l2: float = 1e-5) -> Network:
+    """Train by quasi-Newton steps on the whole table's loss; an epoch is one step.
+
+    The loss is cross-entropy for softmax outputs and else half the squared error, with an ``l2`` penalty
+    a row. Squared errors pull an output between the values that a row may have. With several ``widths``
+    the training goes on from each to the next, and ever more drawn to the likeliest value. It stops as
+    ``fit_networks`` does. Only ``diff`` is the gradient of a loss, so only it is allowed.
+    """
+    if member.error_fn != "diff":
+        raise ValueError("second-order steps need the error function 'diff'")
+    softmax = member.network.layers[-1].activation == "softmax"
+    theta = member.network.flat()
+    for width in widths:
+        def terms(block, theta: np.ndarray, width: float = width) -> tuple[float, np.ndarray, float]:
+            net = member.network.with_flat(theta)
+            draw, x, y = _unpack(block, net, target)
+
+            def loss(y: np.ndarray, p: np.ndarray) -> float:
+                return -np.log(np.maximum((p * y).sum(axis=1), EPS)).sum() if softmax else _squares(y - p, width)[0].sum()
+
+            held = draw < member.validation_share
+            error = loss(y[held], score(net, x[held]))
+            x, y = x[~held], y[~held]
+            if not len(x):
+                return 0.0, np.zeros_like(theta), error
+            outs = forward(net, x)
+            slope = "diff" if softmax else lambda y, p: _squares(y - p, width)[1]
+            gradient = len(x) * _flat_grads(net, gradients(net, outs, y, slope))
+            return loss(y, outs[-1]) + 0.5 * l2 * len(x) * theta @ theta, gradient + l2 * len(x) * theta, error
+
+        theta = minimise(summed(blocks.rdd, terms), theta, member.max_epochs,
+                         patience=patience if member.validation_share else None)
+    return member.network.with_flat(theta)
+
+
 def _exchange(net: Network, shared, cfg: DropoutConfig, samples: int, seed: int, number: int):
     """Per partition: the blocks' states after their local steps, each times its rows."""
     def run(rows: Iterator) -> Iterator[np.ndarray]:
