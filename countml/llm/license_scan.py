@@ -5,8 +5,9 @@ notice is found inside a longer sentence and across wrapped lines too. Two sets
 cannot reach a Dice coefficient of t unless a/b lies between t / (2 - t) and (2 - t) / t. So a
 template is only looked for in texts that share enough of its bigrams, in windows of about its own
 size that begin with one of them. A window is shorter than the template only where a line ends:
-"Apache License, Version 1.1" must not pass for version 2.0 by leaving out its end. A text without
-words, or a null, matches nothing. Only functions of Spark SQL are used.
+"Apache License, Version 1.1" must not pass for version 2.0 by leaving out its end. Notices of related
+licences differ in a few words only, so those that tell them apart, such as version numbers, must all
+be there. A notice that several licences share is named after all of them. A text without words, or a null, matches nothing. Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from countml.sources.tables import load
 LEAST_DICE = 0.8
 WORD = r"[\p{L}\p{N}]+"
 
+# The GNU licences, whose notices differ only in name and version.
+_GNU = [("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "Affero General Public License", ("3.0",))]
+
 # Notices that licences ask for or that authors commonly use, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,13 +38,16 @@ TEMPLATES = [
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
             "subject to the following conditions:"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("BSD-2-Clause OR BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
+                                     "are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    *[(f"{short}-{version}", f"This work is licensed under the GNU {name}, version {version.removesuffix('.0')}.")
+      for short, name, versions in _GNU for version in versions],
+    *[(f"{short}-{version}",
+       f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+       f"published by the Free Software Foundation, either version {version.removesuffix('.0')} of the License, or (at "
+       f"your option) any later version.") for short, name, versions in _GNU for version in versions],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -55,6 +63,11 @@ def _bigrams(text: str) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
+def _telling(grams: list[tuple[str, str]]) -> set[tuple[str, str]]:
+    """The bigrams that tell a licence from its relatives: those with a number, or with the name of a GNU licence."""
+    return {g for g in grams if any(w.isdigit() or w in ("gnu", "lesser", "affero") for w in g)}
+
+
 def _hashes(grams: set[tuple[str, str]]) -> Column:
     return F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted(grams)])
 
@@ -73,7 +86,8 @@ def _windows(text: Column, x: Column, least: float) -> Column:
     def compared(first: Column, last: Column) -> Column:
         part = F.slice(grams, first, last - first + 1)
         return F.struct(F.size(F.array_intersect(part, own)).alias("shared"),
-                        (F.size(F.array_distinct(part)) + F.size(own)).alias("sizes"), last.alias("last"))
+                        (F.size(F.array_distinct(part)) + F.size(own)).alias("sizes"), last.alias("last"),
+                        (F.size(F.array_except(x["telling"], part)) == 0).alias("told"))
 
     def best(hits: Column, first: Column, i: Column) -> Column:
         ends = F.filter(F.slice(hits, i + needed, longest), lambda last: last - first < longest)
@@ -82,8 +96,8 @@ def _windows(text: Column, x: Column, least: float) -> Column:
             # by how much the window exceeds what it needs: a long notice beats a short one inside it
             (2 * w["shared"] / least - w["sizes"]).alias("margin"), (-x["place"]).alias("place"),
             (-first).alias("start"), w["last"].alias("last"), (2 * w["shared"] / w["sizes"]).alias("dice"),
-            x["license"].alias("license")))
-        return F.array_max(F.filter(found, lambda w: w["dice"] >= least))
+            x["license"].alias("license"), w["told"].alias("told")))
+        return F.array_max(F.filter(found, lambda w: (w["dice"] >= least) & w["told"]))
 
     hits = F.filter(F.transform(grams, lambda g, i: F.when(F.array_contains(own, g), i + 1)), lambda i: i.isNotNull())
     return F.flatten(F.transform(F.array(hits), lambda h: F.filter(
@@ -106,9 +120,10 @@ def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     known = [(name, _bigrams(text)) for name, text in (TEMPLATES if templates is None else templates)]
     every = _hashes({g for _, grams in known for g in grams}).cast("array<bigint>")
     known = F.array(*[F.struct(F.lit(place).alias("place"), F.lit(name).alias("license"),
-                               _hashes(set(grams)).alias("own"), F.lit(len(grams)).alias("length"))
+                               _hashes(set(grams)).alias("own"), F.lit(len(grams)).alias("length"),
+                               _hashes(_telling(grams)).cast("array<bigint>").alias("telling"))
                       for place, (name, grams) in enumerate(known) if grams]).cast(
-        "array<struct<place: int, license: string, own: array<bigint>, length: int>>")
+        "array<struct<place: int, license: string, own: array<bigint>, length: int, telling: array<bigint>>>")
 
     def candidates(grams: Column) -> Column:
         """The templates that share enough bigrams with the whole text."""
