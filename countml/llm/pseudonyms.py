@@ -12,19 +12,22 @@ group, and a card is a run of groups with a valid check digit: a number that sta
 grouping, and next to other numbers one group or groups of at least four digits, of which the last
 may have three. Tables of small numbers would otherwise be full of cards by chance.
 
-Cards keep their first digit, phone numbers their country code and e-mail addresses their domain.
+Cards keep their first digit, phone numbers their country code or leading zero, and e-mail addresses
+their domain. National phone numbers are known with a leading zero or in the form 3-3-4; other groups of
+digits look like any number and stay.
 A null text stays null. Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countml.sources.tables import load
 
 ROUNDS = 8
-KEY = "pseudonyms"  # the caller's secret; this default is for trials
 
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
@@ -33,6 +36,7 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "international": r"(?<![\w+])\+\d{1,3}(?:(?:[ ()/-]{0,2}\d){6,12}|(?:\.?\d){6,12})(?!\w|[.-]\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "national": r"(?<![\w+./-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|0[1-9]\d{1,3}[ /-]\d{5,8})(?!\w|[.-]\d)",
 }
 GROUP = r"(?<!\w)\d+(?!\w)"
 CARD = r"\d(?:[ -]?\d){12,18}"
@@ -42,13 +46,19 @@ _FIRST_DAY, _DAYS, _PERIODS = "1901-01-01", 1461, 49  # periods of four years
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
+def _draw(key: str, *parts: Column) -> Column:
+    """A number of 60 bits that only the key's holder can tell from the parts."""
+    text = F.to_json(F.struct(F.lit(key).alias("key"), *[p.alias(f"p{i}") for i, p in enumerate(parts)]))
+    return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
+
+
 def feistel(values: Column, radices: Column, key: str) -> Column:
     """A keyed permutation of the vectors ``values`` with 0 <= values[i] < radices[i]."""
     half = F.floor(F.size(values) / 2).cast("int")
 
     def turned(moved: Column, fixed: Column, first: Column, step: Column) -> Column:
         return F.transform(moved, lambda x, i: F.pmod(
-            x + F.pmod(F.xxhash64(F.lit(key), step, i, fixed), F.get(radices, i + first)), F.get(radices, i + first)))
+            x + F.pmod(_draw(key, step, i, fixed), F.get(radices, i + first)), F.get(radices, i + first)))
 
     start = F.struct(F.slice(values, 1, half).alias("l"), F.slice(values, half + 1, F.size(values)).alias("r"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, step: F.when(
@@ -71,16 +81,21 @@ def _alphabet(c: Column) -> Column:
     return F.when(c.rlike("[a-z]"), _LOWER).when(c.rlike("[A-Z]"), _UPPER).when(c.rlike("[0-9]"), _DIGITS).otherwise(c)
 
 
+def _style(text: Column) -> Column:
+    """How a date is written. With slashes the month comes first, unless it would be above 12."""
+    return (F.when(text.rlike("-"), "yyyy-MM-dd").when(text.rlike(r"^(1[3-9]|[23]\d)/"), "dd/MM/yyyy")
+            .when(text.rlike("/"), "MM/dd/yyyy").otherwise("dd.MM.yyyy"))
+
+
 def _day(text: Column) -> Column:
-    style = F.when(text.rlike("-"), "yyyy-MM-dd").when(text.rlike("/"), "MM/dd/yyyy").otherwise("dd.MM.yyyy")
-    return F.datediff(F.try_to_timestamp(text, style).cast("date"), F.lit(_FIRST_DAY).cast("date")).cast("long")
+    return F.datediff(F.try_to_timestamp(text, _style(text)).cast("date"), F.lit(_FIRST_DAY).cast("date")).cast("long")
 
 
 def _kind(m: Column) -> Column:
     return (F.when(F.contains(m, F.lit("@")), "email").when(m.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(m.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})$"), "date")
             .when(m.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-            .when(m.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$)"), "phone")
+            .when(m.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$|0[1-9]([ .-]\d\d){4}$|0[1-9]\d{1,3}[ /-]\d{5,8}$)"), "phone")
             .when(m.rlike(f"^{CARD}$"), "card").otherwise("number"))
 
 
@@ -104,7 +119,7 @@ def _places(x: Column) -> Column:
         return F.struct(values.alias("v"), radices.alias("r"))
 
     ssn = (v[0] > 0) & (v[0] < 900) & (v[0] != 666) & (v[1] > 0) & (v[2] > 0)
-    country = F.length(F.regexp_extract(x["m"], _COUNTRY, 1))
+    country = F.length(F.regexp_extract(x["m"], _COUNTRY, 1)) + F.startswith(x["m"], F.lit("0")).cast("int")
     inner, local = F.slice(v, 2, F.size(v) - 2), F.slice(v, country + 1, F.size(v))
     return (F.when(kind == "email", pair(v, F.transform(
         F.split(F.substring_index(x["m"], "@", 1), ""), lambda c: F.length(_alphabet(c)).cast("long"))))
@@ -139,14 +154,15 @@ def _written(x: Column) -> Column:
     return (F.when(new.isNull(), m)
             .when(x["kind"] == "email", F.concat(F.array_join(local, ""), F.lit("@"), F.substring_index(m, "@", -1)))
             .when(x["kind"] == "ip", F.array_join(new.cast("array<string>"), "."))
-            .when(x["kind"] == "date", F.when(m.rlike("-"), F.date_format(day, "yyyy-MM-dd")).when(
-                m.rlike("/"), F.date_format(day, "MM/dd/yyyy")).otherwise(F.date_format(day, "dd.MM.yyyy")))
+            .when(x["kind"] == "date", F.when(_style(m) == "yyyy-MM-dd", F.date_format(day, "yyyy-MM-dd"))
+                  .when(_style(m) == "dd/MM/yyyy", F.date_format(day, "dd/MM/yyyy"))
+                  .when(_style(m) == "MM/dd/yyyy", F.date_format(day, "MM/dd/yyyy")).otherwise(F.date_format(day, "dd.MM.yyyy")))
             .when(x["kind"] == "ssn", F.format_string(
                 "%03d-%02d-%04d", new[0] + F.when(new[0] >= 665, 2).otherwise(1), new[1] + 1, new[2] + 1))
             .otherwise(refilled))
 
 
-def pseudonyms(found: Column, key: str = KEY) -> Column:
+def pseudonyms(found: Column, key: str) -> Column:
     """The pseudonyms of an array of found values; values that are not valid stay as they are."""
     def add(rows: Column, have: list[str], **new) -> Column:
         return F.transform(rows, lambda x: F.struct(
@@ -209,8 +225,14 @@ def _join_cards(found: Column, gaps: Column) -> Column:
     return F.flatten(F.transform(steps, joined))
 
 
-def pseudonymise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str = KEY) -> DataFrame:
-    """``id, n_replaced, text`` for every row, with all personal data in the text replaced."""
+def pseudonymise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 key: str | None = None) -> DataFrame:
+    """``id, n_replaced, text`` for every row, with all personal data in the text replaced.
+
+    ``key`` is the caller's secret: the same key gives the same pseudonyms. Without one, a new key is drawn
+    and forgotten, so that nobody can link the pseudonyms to values or to those of another run.
+    """
+    key = key or secrets.token_hex(32)
     # most texts lack an @ or digits, and then need not be searched for what has them
     numbers = rf"(?=[\d+(])(?:{'|'.join(p for kind, p in PATTERNS.items() if kind != 'email')})"
     pattern, text = f"{PATTERNS['email']}|{numbers}", F.col(text_col)
