@@ -259,7 +259,7 @@ def test_license_notices(spark):
             (4, "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted "
                 "provided that the\nfollowing conditions are met:\n\nend")]
     got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
-    assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (4, "BSD-3-Clause")}
+    assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (4, "BSD-2-Clause OR BSD-3-Clause")}
 
 
 def test_license_notices_inside_longer_text(spark):
@@ -276,6 +276,46 @@ def test_license_notices_inside_longer_text(spark):
         (5, "Apache-2.0", apache), (5, "MIT", "released under the MIT License"), (5, "MIT", "under the MIT License")]
 
 
+def test_related_licences_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version.")
+    rows = [("GPL-2.0", notice.format("General Public License", "2")), ("GPL-3.0", notice.format("General Public License", "3")),
+            ("LGPL-2.1", notice.format("Lesser General Public License", "2.1")),
+            ("LGPL-3.0", notice.format("Lesser General Public License", "3")),
+            ("AGPL-3.0", notice.format("Affero General Public License", "3")),
+            ("LGPL-3.0", "It is under the GNU Lesser General Public License, version 3."),
+            (None, notice.format("General Public License", "1")),
+            ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                             "endorse or promote products derived from this software without specific prior written permission.")]
+    got = {r.i: r.license for r in license_scan.find_licenses(
+        spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "i int, text string"), "i").collect()}
+    assert [got.get(i) for i in range(len(rows))] == [name for name, _ in rows]
+
+
+def test_short_benchmark_items(spark):
+    items = [(1, "Mount Everest"), (2, "zebra"), (3, "one two three four"), (4, "never there")]
+    docs = [(1, "which is the highest? it is mount everest, they say"), (2, "mount an everest"), (3, "a zebra"),
+            (4, "count: one two three four five six"), (5, "zebra"), (6, None)]
+    got = decontamination.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (3, 2), (4, 3), (5, 2)}
+
+
+def test_dates_and_phones_of_other_countries(spark):
+    # made-up personal data
+    values = ["31/12/1999", "12/31/1999", "01 23 45 67 89", "01.23.45.67.89", "030 1234567", "0171/1234567"]
+    rows = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(values)], "doc_id int, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(rows, key="for this test").collect()}
+    for i, v in enumerate(values):
+        new = got[i].text[4:-4]
+        assert got[i].n_replaced == 1 and new != v and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", v)
+    assert all(got[i].text[4] == "0" for i in range(2, 6))
+    again = {r.doc_id: r.text for r in pseudonyms.pseudonymise(rows, key="for this test").collect()}
+    other = {r.doc_id: r.text for r in pseudonyms.pseudonymise(rows).collect()}
+    assert all(again[i] == got[i].text for i in again) and any(other[i] != again[i] for i in again)
+
+
 def test_url_rules(spark):
     urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/2", "http://b.com/fr", "http://com", None,
             "no scheme", "x://shop.net/es/3#y", "http://notexample.com/en/"]
