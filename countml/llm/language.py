@@ -113,7 +113,7 @@ class LanguageModel:
         return (pa.array(np.where(lettered, names, UNKNOWN), pa.string()), pa.array(np.where(lettered, share, 0.0)))
 
 
-def _even_share(sizes: list[int], most: int) -> float:
+def even_share(sizes: list[int], most: int) -> float:
     """The bound per group that leaves about ``most`` rows of all groups; small groups stay whole."""
     left = float(most)
     for i, size in enumerate(sorted(sizes)):
@@ -140,7 +140,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max
     rows = rows.filter(F.col("text").rlike(r"\p{L}"))
     sizes = write_table(rows.groupBy("lang").agg(F.count("*").alias("size"), F.min("place").alias("first")),
                         f"{folder}/languages")
-    share = _even_share([r[0] for r in sizes.select("size").collect()], max_documents)
+    share = even_share([r[0] for r in sizes.select("size").collect()], max_documents)
     sample = rows.join(F.broadcast(sizes), "lang").filter(
         F.col("place") <= F.greatest(F.col("first"), F.lit(share) / F.col("size")))
     words = F.split(F.lower("text"), r"[^\p{L}]+")

@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countml.llm.language import even_share
 from countml.sources.sinks import run_dir, write_table
 from countml.sources.tables import load
 
@@ -86,8 +87,9 @@ def judge_urls(urls: DataFrame, id_col: str, url_col: str, rules: dict[str, str]
     scored = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
         rows.join(suffixes, rows["suffix"] == suffixes["of"]))
     if 0 < bad < known:
-        share = min(1.0, max_examples / known)
-        picked = F.pmod(F.xxhash64("_id", "_url"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1)
+        most = even_share([int(bad), int(known - bad)], max_examples)  # so that a rare verdict is not lost
+        share = F.lit(most) / F.when(F.col("label") == 1, bad).otherwise(known - bad)
+        picked = F.pmod(F.xxhash64("_id", "_url"), F.lit(1 << 20)) < F.ceil(share * (1 << 20))
         examples = write_table(scored.filter(F.col("label").isNotNull() & picked).select("features", "label"),
                                f"{path_to}/examples")
         trees = GBTClassifier(maxIter=20, maxDepth=4, seed=11)

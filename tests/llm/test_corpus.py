@@ -327,6 +327,16 @@ def test_url_rules(spark):
     assert got[0].verdict == "allow" and got[6].verdict == "block"
 
 
+def test_a_rare_verdict_is_learnt(spark):
+    # four of 600 labelled URLs are blocked, and only their digits tell them from the others
+    urls = [f"http://site.x/good/page{'a' * (i % 20)}" for i in range(596)] + [f"http://site.x/evil/9876543210{i}" for i in range(4)]
+    urls += ["http://site.x/more/98765432107", "http://site.x/more/pageaaaa"]
+    got = {r.i: r.verdict for r in url_filter.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "i int, u string"), "i", "u",
+        {"x/good/": "allow", "x/evil/": "block"}, max_examples=50).collect()}
+    assert (got[600], got[601]) == ("block", "allow")
+
+
 def test_odd_and_empty_tables(odd, spark):
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
