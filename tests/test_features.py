@@ -85,10 +85,21 @@ def test_exact_quantiles_brute_force(spark):
         vals = np.array([v for k, v in data if k == g])
         want = np.quantile(vals, [0.25, 0.5, 0.75])  # linear interpolation at f (n - 1)
         assert np.allclose(got[g], want), g
+    narrowed = exact_quantiles(df, ["g"], most_between=1)  # by further grids inside the first one's bounds
+    assert {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in narrowed.collect()} == got
     summary = {r["g"]: r for r in describe(df, ["g"]).collect()}
     assert summary["c"]["std"] is None and summary["c"]["count"] == 1
 
 
+def test_exact_quantiles_of_many_uneven_values(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([np.exp(rng.normal(size=60_000) * 20), -rng.random(30_000), np.full(30_000, 0.5)])
+    df = spark.createDataFrame([(1, float(v)) for v in x], ["g", "value"]).repartition(7)
+    for most in (1, 1_000_000):
+        row = exact_quantiles(df, ["g"], (0.0, 0.001, 0.25, 0.6, 0.999, 1.0), most_between=most).first()
+        assert np.allclose(row[1:], np.quantile(x, [0.0, 0.001, 0.25, 0.6, 0.999, 1.0]), rtol=1e-12)
+
+
 def test_tfidf_projection_is_narrow(counts):
     plan = Tfidf.fit(counts, COLS).transform(counts, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
