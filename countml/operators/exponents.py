@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countml.operators.ensemble import normalized
+from countml.operators.losses import softmax_sql
 from countml.sources.sinks import ship_package, write_table
 
 TOLERANCE = 1e-9  # stop when a step promises to lower the loss by less
@@ -76,6 +77,14 @@ def _step(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, top: floa
     return out
 
 
+def weighted_product(rows: DataFrame, classes: list[str], weights: dict[str, float], keys: list[str]) -> DataFrame:
+    """``keys`` and the normalised product of the weighted models' probabilities, each to its model's power."""
+    power = F.element_at(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]), F.col("model"))
+    logs = (rows.filter(F.col("model").isin(*weights)).withColumn("_power", power)
+            .groupBy(*keys).agg(*[F.sum(F.col("_power") * F.ln(c)).alias(c) for c in classes]))
+    return logs.select(*keys, *[F.expr(f"{x} AS `{c}`") for x, c in zip(softmax_sql(classes), classes)])
+
+
 def best_exponents(inputs: DataFrame, n_models: int, k: int, top: float = 3.0
                    ) -> tuple[int, np.ndarray | None, float | None, float | None]:
     """``(ids, exponents, loss, loss with all exponents 1)``; without an id all but the first are None."""

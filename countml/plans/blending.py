@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from countml.functions.probability import normalize
 from countml.operators import ensemble, exponents
-from countml.operators.losses import softmax_sql
 from countml.operators.prep import current_rows, current_truth_rows, truth, with_split
 from countml.sources.csv import write_csv
 from countml.sources.sinks import overwrite_partitions, run_dir, write_table
@@ -208,10 +207,8 @@ def tuned_blend_submission(spark: SparkSession, data_dir: str, out_dir: str | No
     write_table(_exponent_rows(spark, found), f"{out}/exponents")
     models, _, best, _, _ = found
     cur, classes = _current(spark, data_dir)
-    weight = F.lit(0.0)
-    for i, model in enumerate(models):
-        weight = F.when(F.col("model") == model, 1.0 if best is None else float(best[i])).otherwise(weight)
-    logs = (ensemble.normalized(cur.filter(F.col("model").isin(models)), classes).withColumn("_e", weight)
-            .groupBy("id").agg(*[F.sum(F.col("_e") * F.ln(c)).alias(c) for c in classes]))
-    blended = logs.select("id", *[F.expr(f"{x} AS `{c}`") for x, c in zip(softmax_sql(classes), classes)])
+    if not models:
+        return _complete(spark, data_dir, cur.select("id", *classes).limit(0), classes, out)
+    powers = {m: 1.0 if best is None else float(best[i]) for i, m in enumerate(models)}
+    blended = exponents.weighted_product(ensemble.normalized(cur, classes), classes, powers, ["id"])
     return _complete(spark, data_dir, blended, classes, out)

@@ -153,3 +153,20 @@ def holdout_loss_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return losses.loss_report(rows.filter("split IS NOT NULL"), classes, ["model", "split"]).select(
         "model", "split", "n_rows", "multiclass", "class_mean", "cellwise", "residual", "distance",
         "signed_error_total")
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model's probabilities come true on ids it held out, per class and tenth of probability.
+
+    A true share below the mean probability of a bin shows a model that is too sure of itself there.
+    """
+    rows, classes = _scored_rows(spark, data_dir)
+    held = with_split(rows, load(spark, data_dir, "model_splits")).filter("split = 'holdout'")
+    p = held.select("model", "label", *[expr(t, c) for t, c in zip(normalize_sql(classes, EPS), classes)])
+    cells = p.select("model", "label", F.expr(
+        f"stack({len(classes)}, {', '.join(f'{c!r}, `{c}`' for c in classes)}) AS (class, p)"))
+    # rounded first, so that sums a hair below a tenth don't fall into the bin below it
+    tenth = F.least(F.floor(F.round("p", 9) * 10), F.lit(9)).cast("int")
+    return cells.groupBy("model", "class", tenth.alias("bin")).agg(
+        F.count("*").alias("n_rows"), F.avg("p").alias("mean_p"),
+        F.avg((F.col("label") == F.col("class")).cast("double")).alias("true_share"))

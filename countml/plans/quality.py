@@ -7,7 +7,7 @@ use, and why the others cannot, without altering any row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countml.functions.probability import balanced, row_sum
@@ -204,3 +204,34 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", tables.feature_array(feats).alias("features")))
     write_table(df.filter(any_null(feats)).select("id"), f"{run_dir(spark, 'assemble_features')}/null_rows")
     return rows
+
+
+def count_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the labelled and the unlabelled rows differ in each count column.
+
+    Gives the IDF weight that either table alone would yield, and the largest distance between the two
+    cumulative distributions (Kolmogorov-Smirnov). Distinct rows count once, nulls not at all. Rows are
+    reduced to counts of each distinct value before any column is put in order.
+    """
+    tables = [load(spark, data_dir, name) for name in ("train_counts", "test_counts")]
+    features = feature_columns(tables[0])
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in features)
+    one_each = f"stack({len(features)}, {pairs}) AS (feature, value)"
+    rows = [t.select("id", *features).dropDuplicates().select(F.expr(one_each), F.lit(i).alias("table"))
+            for i, t in enumerate(tables)]
+    known = F.col("value").isNotNull()
+    listed = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in features])).alias("feature"),
+                                   F.lit(None).cast("double").alias("value"), F.lit(0).alias("table"))
+    counts = rows[0].unionByName(rows[1]).unionByName(listed).groupBy("feature", "value").agg(
+        *[F.count_if(known & (F.col("table") == i)).alias(f"n{i}") for i in (0, 1)])
+    whole = Window.partitionBy("feature")
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = counts.withColumns({f"all{i}": F.sum(f"n{i}").over(whole) for i in (0, 1)}).withColumns(
+        {f"share{i}": F.try_divide(F.sum(f"n{i}").over(upto), F.col(f"all{i}")) for i in (0, 1)})
+    found = shares.groupBy("feature").agg(
+        *[F.first(f"all{i}").alias(f"all{i}") for i in (0, 1)],
+        *[F.coalesce(F.sum(F.when(F.col("value") > 0, F.col(f"n{i}"))), F.lit(0)).alias(f"df{i}") for i in (0, 1)],
+        F.max(F.abs(F.col("share0") - F.col("share1"))).alias("ks"))
+    idf = [(F.ln((1 + F.col(f"all{i}")) / (1 + F.col(f"df{i}"))) + 1).alias(n)
+           for i, n in enumerate(["idf_train", "idf_test"])]
+    return found.select("feature", F.col("all0").alias("n_train"), F.col("all1").alias("n_test"), *idf, "ks")

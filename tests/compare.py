@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["train_counts", "test_counts", "submission_template", "predictions", "train_predictions",
-          "network_weights", "recipes", "documents"]
+          "network_weights", "recipes", "documents", "model_splits"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
