@@ -3,9 +3,10 @@
 Every source gets a target number of words: its weight's share of the mix, at most ``MOST`` times
 its own size, with the excess shared out again by weight. The mix is cut into blocks of equal
 length, and blocks go to sources by highest quotients target / (2k - 1), shard after shard, which
-gives whole quotas for every shard. Each source's documents stand in a seeded order, and its quota
-is read off that line block by block, from the start again where a source is used twice. So
-documents are taken whole but for the one at the end of a quota.
+gives whole quotas for every shard of the mix. Each source's documents stand in a seeded order, which
+makes a line of blocks, and every shard takes as many blocks as its quota says from where the last
+shard stopped, from the start again where a source is used twice. So documents are taken whole but for
+those at the ends of quotas.
 
 A null source is a source of its own, last in order. A null text has no words, and a document
 without words is taken 0 times. Rows may repeat. Only functions of Spark SQL are used.
@@ -74,9 +75,10 @@ def shard_quotas(targets: DataFrame, shards: int = SHARDS, block_words: int = BL
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                 seed: int = 17) -> DataFrame:
-    """All columns of ``documents`` and a struct ``mix`` with ``size, source_size, target, taken``.
+    """All columns of ``documents`` and a struct ``mix`` with ``size, source_size, target, taken, shards``.
 
-    Sizes and ``taken`` count words; ``taken`` counts a word as often as the mix uses it.
+    Sizes and ``taken`` count words; ``taken`` counts a word as often as the mix uses it. ``shards`` lists
+    the shards that take words of the document, with their number.
     """
     names = documents.columns
     rows = documents.toDF(*[f"_{i}" for i in range(len(names))])
@@ -92,26 +94,32 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     targets = write_table(source_targets(
         sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share), f"{path}/targets")
     quotas = write_table(shard_quotas(targets), f"{path}/quotas")
-    wanted = quotas.groupBy("source").agg((F.sum("blocks") * BLOCK_WORDS).alias("wanted"))
+    # each shard takes the blocks of its quota that follow the last shard's on the line of the source
+    ends = quotas.withColumn("upto", F.sum("blocks").over(Window.partitionBy("source").orderBy("shard")))
+    draws = write_table(ends.groupBy(F.col("source").alias("drawn")).agg(F.collect_list(F.struct(
+        "shard", ((F.col("upto") - F.col("blocks")) * BLOCK_WORDS).alias("from"),
+        (F.col("upto") * BLOCK_WORDS).alias("upto"))).alias("draws")), f"{path}/draws")  # a row per source
     line = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "chunk", F.coalesce(F.sum("words").over(line), F.lit(0)).alias("start"))
-    plan = starts.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).join(
-        wanted.alias("w"), F.expr("s.source <=> w.source")).select(
-        F.col("s.source").alias("of"), F.col("chunk").alias("part"), "start", "source_size", "target",
-        F.least("wanted", F.col("source_size") * MOST).alias("wanted"))
+    plan = starts.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
+        F.col("s.source").alias("of"), F.col("chunk").alias("part"), "start", "source_size", "target")
     plan = write_table(plan, f"{path}/plan")
     before = Window.partitionBy("source", "chunk").orderBy("draw", "_0", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(
-        plan, F.expr("source <=> of AND chunk = part"))
-    taken = F.expr("size * (wanted DIV source_size) + greatest(0, least(size, wanted % source_size - start - before))")
-    return placed.select(
+        plan, F.expr("source <=> of AND chunk = part")).join(draws, F.expr("source <=> drawn")).withColumn(
+        "place", F.col("start") + F.col("before"))
+    # the line is read again from its start where a source is used twice, but never a third time
+    words = " + ".join(f"greatest(0, least(place + size, d.upto - {k} * source_size)"
+                       f" - greatest(place, d.from - {k} * source_size))" for k in range(MOST))
+    shards = F.expr(f"filter(transform(draws, d -> struct(d.shard AS shard, {words} AS words)), s -> s.words > 0)")
+    return placed.withColumn("shards", F.array_sort(shards)).select(
         *[F.col(f"_{i}").alias(n) for i, n in enumerate(names)],
-        F.struct("size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("taken"))
-        .alias("mix"))
+        F.struct("size", "source_size", "target", F.expr(
+            "aggregate(shards, 0L, (sum, s) -> sum + s.words)").alias("taken"), "shards").alias("mix"))
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` for every document of the default mix."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "mix.*")
+    return mix_sources(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")

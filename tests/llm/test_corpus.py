@@ -135,6 +135,25 @@ def test_mix_meets_targets(odd):
     assert all(t <= 2 * s + 1e-6 and abs(n - t) <= 2 * source_mix.BLOCK_WORDS for s, t, n in by_source.values())
 
 
+def test_every_shard_takes_its_quota(odd):
+    rows = source_mix.mix_sources(odd).select("source", "mix.*").cache()
+    found = {}
+    for r in rows.collect():
+        assert r.taken == sum(s.words for s in r.shards) and len({s.shard for s in r.shards}) == len(r.shards)
+        for s in r.shards:
+            found[r.source, s.shard] = found.get((r.source, s.shard), 0) + s.words
+    wanted, upto, limits = {}, {}, {}
+    targets = rows.select("source", "source_size", "target").distinct()
+    for r in targets.collect():
+        limits[r.source] = source_mix.MOST * r.source_size
+    for r in source_mix.shard_quotas(targets).orderBy("shard").collect():
+        start = upto.get(r.source, 0)
+        upto[r.source] = start + r.blocks * source_mix.BLOCK_WORDS
+        words = min(upto[r.source], limits[r.source]) - min(start, limits[r.source])
+        wanted |= {(r.source, r.shard): words} if words else {}
+    assert found == wanted and len(found) > source_mix.SHARDS
+
+
 def test_highest_quotients(spark):
     targets = spark.createDataFrame([("a", 0, 530.0), ("b", 0, 240.0), ("c", 0, 230.0)],
                                     "source string, source_size long, target double")
