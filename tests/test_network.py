@@ -83,6 +83,27 @@ def test_stored_network_shapes(spark, sf001):
     assert got["net_08_t_12s_9s_9s"][1] is False     # one unit lacks a weight
 
 
+def test_adaptive_steps_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(N, "STEP_PIECE", 7)
+    cfg, rng = N.DropoutConfig(), np.random.default_rng(3)
+    w, squares, steps, g = rng.normal(size=(4, 20)) * [[1], [1e-3], [1e-6], [0.1]]
+    w[4], squares, steps = 0, squares ** 2, steps ** 2
+    total = g + cfg.l2 * w + cfg.l1 * np.sign(w)
+    new_squares = cfg.rho * squares + (1 - cfg.rho) * total ** 2
+    step = np.sqrt((steps + cfg.epsilon) / (new_squares + cfg.epsilon)) * total
+    want = [w - step, new_squares, cfg.rho * steps + (1 - cfg.rho) * step ** 2]
+    N._adadelta(w, squares, steps, g, cfg)
+    assert np.allclose([w, squares, steps], want, rtol=1e-12, atol=0)
+
+
+def test_blocks_are_dealt_evenly(spark):
+    rows = spark.range(60_000).selectExpr("id", "CAST(id % 3 AS INT) AS label_idx", "id % 7 AS a")
+    blocks = N.pack_blocks(rows, ["a"])
+    sizes = blocks.rdd.glom().map(len).collect()
+    assert sum(sizes) == blocks.n_blocks == 30
+    assert len(sizes) == min(30, spark.sparkContext.defaultParallelism) and max(sizes) - min(sizes) <= 1
+
+
 def test_training_does_not_depend_on_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "CAST(id % 3 AS INT) AS label_idx", "CAST(id % 3 = 1 AS INT) AS a",
                                         "id % 7 / 7 AS b")
