@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,34 +71,57 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _encode_all(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     lengths = np.array([len(x) for x in found], dtype=np.int64)
-    return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+
+def _id_bytes(tokenizer) -> np.ndarray:
+    """How many bytes each id stands for: byte-level tokens have a character for every byte."""
+    sizes = {i: len(token) for token, i in tokenizer.get_vocab().items()}
+    sizes |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    out = np.zeros(max(sizes, default=-1) + 1, dtype=np.int64)
+    out[list(sizes)] = list(sizes.values())
+    return out
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     The tokenizer never joins what a single space divides, so a word with its leading space always
-    has the same ids. They are kept for later texts, for ``KEPT`` words at a time.
+    has the same ids. They are kept for later texts, for ``KEPT`` words at a time. New words are encoded
+    in lines of ``LINE_WORDS``, since a call for each costs more than its encoding.
     """
 
     KEPT = 200_000
+    LINE_WORDS = 20
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.id_bytes = _id_bytes(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
         self.codes: dict[str, int] = {}
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _encode_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that begin with a space and have no other white space at their ends, and how many each has."""
+        lines = ["".join(words[i:i + self.LINE_WORDS]) for i in range(0, len(words), self.LINE_WORDS)]
+        ids, _ = _encode_all(self.tokenizer, lines)
+        ends = np.cumsum(self.id_bytes[ids])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy())
+        if not np.isin(word_ends, ends).all():  # the tokenizer changes texts before it encodes them
+            return _encode_all(self.tokenizer, words)
+        return ids, np.diff(np.searchsorted(ends, word_ends) + 1, prepend=0)
+
     def _codes(self, words: list[str]) -> np.ndarray:
         """The number of every word, after encoding those that are new."""
         if len(self.codes) > self.KEPT:
             self._forget()
         new = [w for w in words if w not in self.codes]
-        if new:
-            ids, lengths = _encode_all(self.tokenizer, new)
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        inner = [w for w in new if " " + w.strip() == w != " "]
+        other = [w for w in new if " " + w.strip() != w or w == " "]
+        for own, (ids, lengths) in ((inner, self._encode_lines(inner)), (other, _encode_all(self.tokenizer, other))):
+            self.codes.update(zip(own, range(len(self.codes), len(self.codes) + len(own))))
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
         return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
 

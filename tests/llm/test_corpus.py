@@ -199,6 +199,24 @@ def test_words_are_encoded_as_in_their_text():
     assert list(lengths) == [len(w) for w in want] and list(ids) == [i for w in want for i in w]
 
 
+def test_new_words_are_encoded_in_few_calls():
+    from tokenizers import Tokenizer
+    tokenizer, asked = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **how):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **how)
+
+    text = " ".join(f"w{i}é's" for i in range(1000))  # made up for the test
+    ids, _ = token_store.Encoder(Counted()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 100
+
+
 def test_language_by_words_and_backoff(spark):
     rng = random.Random(2)
     # made-up languages with letters of their own
