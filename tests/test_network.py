@@ -135,3 +135,14 @@ def test_an_error_function_of_the_caller(spark, sf0001):
         assert found["signed_log", split]["multiclass"] != found["diff", split]["multiclass"]
     with pytest.raises(ValueError, match="shape"):
         N.error_signal(np.ones((3, 2)), np.ones((3, 2)), lambda y, p: (y - p).sum(axis=1))
+
+
+def test_a_large_network_is_not_sent_with_every_exchange(spark, monkeypatch):
+    sent, context = [], type(spark.sparkContext)
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sent.append(type(value)) or broadcast(self, value))
+    blocks = N.pack_blocks(spark.range(100).selectExpr("id", "CAST(id % 2 AS INT) AS label_idx", "id % 2 AS a"), ["a"])
+    large = N.init_network([1, 600, 600, 2], ["relu", "relu", "softmax"], [1.0] * 3, 1)
+    N.fit_dropout(blocks, large, N.DropoutConfig(samples_per_exchange=20), 1, 1)
+    assert sent.count(np.ndarray) == 5 and sent.count(N.Network) == 1
+    assert bytes not in sent  # a function too large to be sent with its tasks, which nothing removes in time
