@@ -146,3 +146,25 @@ def test_a_large_network_is_not_sent_with_every_exchange(spark, monkeypatch):
     N.fit_dropout(blocks, large, N.DropoutConfig(samples_per_exchange=20), 1, 1)
     assert sent.count(np.ndarray) == 5 and sent.count(N.Network) == 1
     assert bytes not in sent  # a function too large to be sent with its tasks, which nothing removes in time
+
+
+def test_networks_of_the_same_form_take_their_steps_together(monkeypatch):
+    rng, calls, gradients = np.random.default_rng(5), [], N.gradients
+    monkeypatch.setattr(N, "gradients", lambda *args: calls.append(1) or gradients(*args))
+    label = rng.integers(0, 3, 40)
+    row = {"block": 0, "draw": rng.random(40).tobytes(), "label": label.tobytes(), "x": rng.random((40, 4)).tobytes()}
+
+    class Shared:
+        def __init__(self, members):
+            self.value = [np.concatenate([m.network.flat(), np.zeros(2 * m.network.flat().size + 1)]) for m in members]
+
+    def epoch(members):
+        calls.clear()
+        return next(N._epoch(members, Shared(members), "onehot", 0.005, 10, 0)(iter([row]))), len(calls)
+
+    members = [N.Member(N.init_network([4, hidden, 3], ["sigmoid", out], [1.0, 1.0], seed), 1, 0.0)
+               for seed, (hidden, out) in enumerate([(5, "linear"), (2, "softmax"), (5, "linear"), (5, "linear")])]
+    alone = [epoch([m]) for m in members]
+    together, steps = epoch(members)
+    assert np.allclose(together, np.concatenate([found for found, _ in alone]), rtol=0, atol=1e-12)
+    assert [n for _, n in alone] == [4] * 4 and steps == 8  # two forms
