@@ -104,6 +104,13 @@ def test_blocks_are_dealt_evenly(spark):
     assert len(sizes) == min(30, spark.sparkContext.defaultParallelism) and max(sizes) - min(sizes) <= 1
 
 
+def test_blocks_are_kept_as_python_reads_them(spark):
+    blocks = N.pack_blocks(spark.range(100).selectExpr("id", "0 AS label_idx", "id AS a"), ["a"])
+    assert blocks.rdd.is_cached
+    kept, = blocks.rdd.collect()
+    assert type(kept) is dict and sorted(np.frombuffer(kept["x"])) == list(range(100))
+
+
 def test_training_does_not_depend_on_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "CAST(id % 3 AS INT) AS label_idx", "CAST(id % 3 = 1 AS INT) AS a",
                                         "id % 7 / 7 AS b")
